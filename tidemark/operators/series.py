@@ -218,15 +218,16 @@ def daily_window() -> Window:
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
-def panel(daily_closes: DataFrame) -> DataFrame:
+def panel(daily_closes: DataFrame, valid_only: bool = True) -> DataFrame:
     """Every ticker against every trade date present in the store, with ``close`` NULL
-    where the ticker has no valid close that day (before listing and after delisting
-    included).
+    where the ticker has no close that day (before listing and after delisting
+    included). With ``valid_only`` a NaN, NULL or non-positive close is NULL; otherwise
+    only NaN becomes NULL.
 
     The date list is bounded by the store's fixed calendar; it is gathered into one
     array, attached to each ticker and exploded, so every ticker row generates its own
     panel rows."""
-    d = daily_series(daily_closes)
+    d = daily_series(daily_closes) if valid_only else raw_close(daily_closes)
     dates = d.select("trade_date").distinct().agg(F.sort_array(F.collect_list("trade_date")).alias("_dates"))
     tickers = d.select("ticker").distinct()
     grid = tickers.crossJoin(F.broadcast(dates)).select("ticker", F.explode("_dates").alias("trade_date"))

@@ -8,7 +8,7 @@ named after the tables. The tests run both and compare the rows.
 TICK_SERIES = """
 WITH t AS (
   SELECT DISTINCT ON (seq) symbol, ts, seq, price, volume FROM ticks
-  WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
+  WHERE price IS NOT NULL AND isfinite(price) AND price > 0
 ), s AS (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) AS rn,
          CAST(round(price * 100) AS BIGINT) AS p
@@ -19,7 +19,7 @@ WITH t AS (
 W = "OVER (PARTITION BY symbol ORDER BY ts, seq"
 
 CLEAN_TICKS_SQL = """
-SELECT DISTINCT ON (seq) symbol, ts, seq, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, volume
+SELECT DISTINCT ON (seq) symbol, ts, seq, CASE WHEN NOT isfinite(price) THEN NULL ELSE price END AS price, volume
 FROM ticks
 """
 
