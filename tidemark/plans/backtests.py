@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import safe_div
+from tidemark.functions.columns import safe_div, units
 from tidemark.operators import orders as ords
 from tidemark.operators import strategies as strat
 from tidemark.operators.compounding import running_product_peak
@@ -106,18 +106,25 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = output_dir(spark, "tick_backtest_report", out_dir)
     runs = [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)]
     wide = strat.signal_columns(_series(spark, data_dir), runs)
+    # Balances are kept in whole cents (prices carry cents, sizes are whole units), so
+    # an account whose equity returns to exactly zero gives an undefined return rather
+    # than a huge one from rounding noise.
+    wide = wide.withColumn("_pc", units("price", strat.PRICE_SCALE))
     sums = {}
     for i in range(len(runs)):
-        wide = wide.withColumn(f"dq_{i}", F.col(f"sig_{i}") * F.lit(10.0))
+        wide = wide.withColumn(f"dq_{i}", F.col(f"sig_{i}").cast("long") * F.lit(10))
         sums[f"pos_{i}"] = f"dq_{i}"
-        sums[f"flow_{i}"] = F.col(f"dq_{i}") * F.col("price")
+        sums[f"flow_{i}"] = F.col(f"dq_{i}") * F.col("_pc")
     d = density_buckets(wide, ["symbol"], "ts", target_rows=_target(spark))
     d = running_totals(d, ["symbol"], ["ts", "seq"], "_bucket", sums=sums)
     items = [F.struct(F.lit(r.name).alias("strategy"), F.col(f"sig_{i}").alias("signal"),
-                      F.col(f"dq_{i}").alias("dq"), F.col(f"pos_{i}").alias("position"),
-                      (-F.col(f"flow_{i}")).alias("cash")) for i, r in enumerate(runs)]
-    long = d.select("symbol", "ts", "seq", "price", "rn", "_bucket", F.inline(F.array(*items)))
-    long = long.withColumn("equity", F.col("cash") + F.col("position") * F.col("price"))
+                      F.col(f"dq_{i}").cast("double").alias("dq"), F.col(f"pos_{i}").alias("_pos"),
+                      (-F.col(f"flow_{i}")).alias("_cash_c")) for i, r in enumerate(runs)]
+    long = d.select("symbol", "ts", "seq", "price", "_pc", "rn", "_bucket", F.inline(F.array(*items)))
+    long = long.withColumn("_equity_c", F.col("_cash_c") + F.col("_pos") * F.col("_pc")) \
+        .withColumn("position", F.col("_pos").cast("double")) \
+        .withColumn("cash", F.col("_cash_c") / F.lit(100.0)) \
+        .withColumn("equity", F.col("_equity_c") / F.lit(100.0))
 
     orders = long.where(F.col("signal") != 0).select(
         "strategy", "symbol", "ts", "seq", F.when(F.col("dq") > 0, "BUY").otherwise("SELL").alias("action"),
@@ -130,7 +137,7 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
     b = Blocked(long, ["strategy", "symbol"], rn="rn", halo=1,
                 block_rows=int(spark.conf.get("tidemark.series.blockRows", "1000000")))
-    r = F.coalesce(safe_div(F.col("equity"), b.lag("equity")) - F.lit(1.0), F.lit(0.0))
+    r = F.coalesce(safe_div(F.col("_equity_c"), b.lag("_equity_c")) - F.lit(1.0), F.lit(0.0))
     curve = b.finish(b.df.withColumn("r", r))
     curve = curve.withColumn("_f", F.lit(1.0) + F.col("r"))
     curve = running_product_peak(curve, ["strategy", "symbol"], ["ts", "seq"], "_bucket", "_f")

@@ -71,21 +71,22 @@ FROM a JOIN lp USING (symbol)
 
 TICK_BACKTEST_REPORT_SQL = _FOUR + """
 , b AS (
-  SELECT *, signal * 10.0 AS dq,
-         sum(signal * 10.0) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS position,
-         -sum(signal * 10.0 * price) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS cash
-  FROM sig WHERE strategy IN ('mean_reversion', 'momentum')
-), e AS (SELECT *, cash + position * price AS equity FROM b),
+  SELECT *, signal * 10 AS dq,
+         sum(signal * 10) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS position,
+         -sum(signal * 10 * p) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS cash_c
+  FROM (SELECT sig.*, CAST(round(price * 100) AS BIGINT) AS p FROM sig) WHERE strategy IN ('mean_reversion', 'momentum')
+), e AS (SELECT *, cash_c + position * p AS equity_c FROM b),
 r AS (
-  SELECT *, coalesce(equity / nullif(lag(equity) OVER (PARTITION BY strategy, symbol ORDER BY rn), 0) - 1, 0) AS r
+  SELECT *, coalesce(equity_c / nullif(lag(equity_c) OVER (PARTITION BY strategy, symbol ORDER BY rn), 0) - 1, 0) AS r
   FROM e
 ), v AS (
   SELECT *, product(1 + r) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS val FROM r
 ), k AS (
   SELECT *, max(val) OVER (PARTITION BY strategy, symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS peak FROM v
 ), q AS (SELECT strategy, symbol, quantile_cont(r, 0.05) AS var_95 FROM r GROUP BY ALL)
-SELECT k.strategy, k.symbol, count(*) FILTER (WHERE signal <> 0) AS trades, arg_max(position, rn) AS final_position,
-       arg_max(cash, rn) AS final_cash, arg_max(val, rn) - 1 AS total_return,
+SELECT k.strategy, k.symbol, count(*) FILTER (WHERE signal <> 0) AS trades,
+       CAST(arg_max(position, rn) AS DOUBLE) AS final_position,
+       arg_max(cash_c, rn) / 100.0 AS final_cash, arg_max(val, rn) - 1 AS total_return,
        avg(r) / nullif(stddev_samp(r), 0) AS sharpe,
        coalesce(max((peak - val) / nullif(peak, 0)), 0) AS max_drawdown, any_value(var_95) AS var_95,
        avg(CASE WHEN r <= var_95 THEN r END) AS es_95

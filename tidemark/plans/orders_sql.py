@@ -34,7 +34,9 @@ SELECT order_id, account_id, CASE WHEN error IS NULL THEN 'FILLED' ELSE 'INVALID
 """
 
 LARGE_TRADE_ALERTS_SQL = """
-SELECT log_seq, order_id, symbol, abs(qty) * price AS notional
+SELECT log_seq, order_id, symbol, abs(qty) * price AS notional,
+       printf('ALERT large trade: %s %.4f %s notional %.2f', coalesce(action, '?'), abs(qty),
+              coalesce(symbol, ''), abs(qty) * price) AS message
 FROM (SELECT DISTINCT ON (log_seq) * FROM order_audit)
 WHERE event = 'EXECUTE' AND qty IS NOT NULL AND price IS NOT NULL AND abs(qty) * price >= 5000
 """
