@@ -76,15 +76,16 @@ def benchmark_symbol(series: DataFrame, instruments: DataFrame) -> DataFrame:
     return counts.join(etfs, "symbol").orderBy(F.desc("_n"), "symbol").limit(1).select(F.col("symbol").alias("bench"))
 
 
-def paired_returns(returns: DataFrame, bench: DataFrame) -> DataFrame:
+def paired_returns(returns: DataFrame, bench: DataFrame, include_benchmark: bool = False) -> DataFrame:
     """Each symbol's i-th return paired with the benchmark's i-th return (timestamps
     ignored), up to the shorter count. Returns must carry ``rn`` (row number of the
     price); return i belongs to row i + 1. The benchmark side is joined by ordinal, so
-    each ordinal's task holds at most one row per symbol."""
+    each ordinal's task holds at most one row per symbol. With ``include_benchmark`` the
+    benchmark is paired with itself too."""
     r = returns.where(F.col("ret").isNotNull()).select("symbol", (F.col("rn") - 1).alias("ordinal"), "ret")
     b1 = F.broadcast(bench)
     bench_r = r.join(b1, r.symbol == b1.bench).select("ordinal", F.col("ret").alias("r_bench"))
-    others = r.join(b1, r.symbol == b1.bench, "left_anti")
+    others = r if include_benchmark else r.join(b1, r.symbol == b1.bench, "left_anti")
     return others.join(bench_r, "ordinal").select("symbol", "ordinal", F.col("ret").alias("r"), "r_bench")
 
 
