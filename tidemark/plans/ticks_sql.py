@@ -271,3 +271,7 @@ SELECT syms.symbol, count(pr.ordinal) AS pairs,
        covar_samp(pr.r, pr.r_bench) / nullif(var_samp(pr.r_bench), 0) AS beta
 FROM syms LEFT JOIN pr USING (symbol) GROUP BY syms.symbol
 """
+
+CUSTOM_SIGNAL_SQL = TICK_SERIES + f"""
+SELECT symbol, ts, seq, price, CAST(coalesce(sign(price - lag(price, 5) {W})), 0) AS INTEGER) AS signal FROM s
+"""
