@@ -188,15 +188,30 @@ def once_per_seq(ticks: DataFrame) -> DataFrame:
 def tick_series(ticks: DataFrame, *, valid_only: bool = True) -> DataFrame:
     """The per-symbol tick series: once per ``seq``, rows with a NULL, NaN or non-positive
     price dropped (unless ``valid_only`` is False), numbered ``rn`` from 1 per symbol in
-    ``(ts, seq)`` order. Columns: symbol, ts, seq, price, volume, rn."""
+    ``(ts, seq)`` order. Columns: symbol, ts, seq, price, volume, rn.
+
+    One full-width shuffle: rows are clustered by ``(symbol, time bucket)``, where
+    replays (exact copies, so same symbol and time) meet and are dropped next to each
+    other in ``(ts, seq)`` order, and each bucket is numbered locally. Bucket widths
+    and the count of distinct ticks per bucket (the numbering offsets) come from two
+    narrow aggregations with map-side combining."""
     spark = ticks.sparkSession
     bucket_rows, _ = _settings(spark)
     t = ticks.select("symbol", "ts", "seq", "price", "volume")
     if valid_only:
         t = t.where(valid_price("price"))
-    t = once_per_seq(t)
     t = density_buckets(t, ["symbol"], "ts", target_rows=bucket_rows)
-    return running_totals(t, ["symbol"], ["ts", "seq"], "_bucket", count="rn").drop("_bucket")
+    part = ["symbol", "_bucket"]
+    w = Window.partitionBy(*part).orderBy("ts", "seq")
+    local = (t.repartition(*part)
+             .withColumn("_dup", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
+             .where(~F.col("_dup"))
+             .withColumn("_lc", F.count(F.lit(1)).over(w.rowsBetween(UNBOUNDED, 0))))
+    per_bucket = t.groupBy(*part).agg(F.count_distinct("seq").alias("_bc"))
+    wb = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
+    offsets = per_bucket.select(*part, F.coalesce(F.sum("_bc").over(wb), F.lit(0)).alias("_oc"))
+    out = local.join(offsets, part, "inner")
+    return out.select("symbol", "ts", "seq", "price", "volume", (F.col("_lc") + F.col("_oc")).alias("rn"))
 
 
 def blocked(series: DataFrame, halo: int, keys: Sequence[str] = ("symbol",), rn: str = "rn") -> Blocked:
