@@ -7,8 +7,9 @@ WITH a AS (SELECT DISTINCT ON (log_seq) * FROM order_audit),
 e AS (
   SELECT *, event <> coalesce(lag(event) OVER (PARTITION BY order_id ORDER BY log_seq), 'UNDO') AS eff FROM a
 ), o AS (
-  SELECT order_id, any_value(account_id) AS account_id, any_value(ts) AS ts, any_value(symbol) AS symbol,
-         any_value(action) AS action, any_value(qty) AS qty, any_value(price) AS price,
+  SELECT order_id, arg_min(account_id, log_seq) AS account_id, arg_min(ts, log_seq) AS ts,
+         arg_min(symbol, log_seq) AS symbol, arg_min(action, log_seq) AS action, arg_min(qty, log_seq) AS qty,
+         arg_min(price, log_seq) AS price,
          count(*) FILTER (WHERE eff) AS effective, arg_max(event, log_seq) AS last_raw,
          count(*) FILTER (WHERE event = 'EXECUTE') AS log_lines
   FROM e GROUP BY order_id
@@ -122,8 +123,10 @@ FROM ps LEFT JOIN lp USING (symbol) GROUP BY account_id
 
 MARK_AS_OF_SQL = """
 WITH o AS (
-  SELECT DISTINCT ON (order_id) order_id, symbol, ts FROM (SELECT DISTINCT ON (log_seq) * FROM order_audit)
-  WHERE symbol IS NOT NULL AND symbol <> ''
+  SELECT * FROM (
+    SELECT order_id, arg_min(symbol, log_seq) AS symbol, arg_min(ts, log_seq) AS ts
+    FROM (SELECT DISTINCT ON (log_seq) * FROM order_audit) GROUP BY order_id
+  ) WHERE symbol IS NOT NULL AND symbol <> ''
 )""" + _TICKS + """
 , u AS (
   SELECT symbol, ts, seq, price, 0 AS kind, NULL::BIGINT AS order_id FROM t
