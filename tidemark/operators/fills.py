@@ -9,15 +9,15 @@ While cash never binds, positions follow a reflected walk per ticker: with ``S``
 running sum of requested quantities, the position is ``S - least(0, running min S)``.
 That form runs in parallel per ticker. Cash is then checked in (date, ticker) order;
 an account whose check fails anywhere is replayed exactly by a serial scan over its
-fill candidates (the shared pool makes one account inherently sequential), and the
-other accounts keep the parallel result.
+fill candidates (the shared pool makes one account inherently sequential), streamed
+in date order through ``mapInPandas`` so that only the account's running state is
+in memory; the other accounts keep the parallel result.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,30 +25,31 @@ ROWS = Window.unboundedPreceding
 
 
 def _serial(initial_cash: float, fee: float, qty: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["trade_date", "ticker"], kind="stable")
-        cash = initial_cash
-        held: dict[str, float] = {}
-        out_pos = []
-        out_flow = []
-        for ticker, p, q in zip(pdf["ticker"], pdf["close"], pdf["req"]):
-            h = held.get(ticker, 0.0)
-            dpos = 0.0
-            flow = 0.0
-            if q < 0:
-                dpos = -min(qty, h)
-                flow = -dpos * p * (1.0 - fee)
-            elif q > 0:
-                unit = p * (1.0 + fee)
-                dpos = float(min(qty, math.floor(cash / unit))) if unit > 0 else 0.0
-                dpos = max(dpos, 0.0)
-                flow = -dpos * unit
-            cash += flow
-            held[ticker] = h + dpos
-            out_pos.append(dpos)
-            out_flow.append(flow)
-        pdf = pdf.assign(dpos=out_pos, flow=out_flow)
-        return pdf[["account", "ticker", "trade_date", "dpos", "flow"]]
+    """Serial fills over an account's candidate rows, which arrive sorted by (account,
+    trade_date, ticker) in Arrow batches. State (cash and holdings of the current
+    account) is carried across batches, so no account is ever held whole in memory."""
+    def run(batches):
+        account, cash, held = None, initial_cash, {}
+        for pdf in batches:
+            out_pos, out_flow = [], []
+            for acct, ticker, p, q in zip(pdf["account"], pdf["ticker"], pdf["close"], pdf["req"]):
+                if acct != account:
+                    account, cash, held = acct, initial_cash, {}
+                h = held.get(ticker, 0.0)
+                dpos, flow = 0.0, 0.0
+                if q < 0:
+                    dpos = -min(qty, h)
+                    flow = -dpos * p * (1.0 - fee)
+                elif q > 0:
+                    unit = p * (1.0 + fee)
+                    dpos = max(float(min(qty, math.floor(cash / unit))), 0.0) if unit > 0 else 0.0
+                    flow = -dpos * unit
+                cash += flow
+                held[ticker] = h + dpos
+                out_pos.append(dpos)
+                out_flow.append(flow)
+            pdf = pdf.assign(dpos=out_pos, flow=out_flow)
+            yield pdf[["account", "ticker", "trade_date", "dpos", "flow"]]
     return run
 
 
@@ -89,9 +90,9 @@ def shared_cash_fills(rows: DataFrame, *, initial_cash: float = 1_000_000.0, fee
                   .where(F.col("close").isNotNull() & (F.col("trade_signal") != 0))
                   .select("account", "ticker", "trade_date", "close",
                           (F.col("trade_signal") * F.lit(qty)).alias("req")))
-    serial = candidates.groupBy("account").applyInPandas(
-        _serial(initial_cash, fee, qty),
-        schema="account string, ticker string, trade_date date, dpos double, flow double")
+    serial = (candidates.repartition("account").sortWithinPartitions("account", "trade_date", "ticker")
+              .mapInPandas(_serial(initial_cash, fee, qty),
+                           schema="account string, ticker string, trade_date date, dpos double, flow double"))
     fills = ok_fills.unionByName(serial)
 
     # Valuation on every panel row.

@@ -24,12 +24,47 @@ def tick_returns(series: DataFrame) -> DataFrame:
     return b.finish(b.df.withColumn("ret", simple_return(b)))
 
 
+def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: str = "var") -> DataFrame:
+    """Per key, the exact ``q`` quantile of ``v`` (NULL and NaN ignored) with linear
+    interpolation between the order statistics at ``floor`` and ``ceil`` of
+    ``q * (n - 1)``, as ``percentile`` and ``quantile_cont`` define it.
+
+    A plain ``percentile`` aggregate keeps every distinct value of a key in one task,
+    which a busy key cannot afford. Here the values are range-partitioned by
+    ``(keys, v)`` - a busy key spreads over many partitions - and checkpointed with
+    their partition number, so both uses below see the same partitions. The count per
+    (partition, key) gives each partition's rank offset within its key; rows are
+    numbered inside their partition, and only the two wanted ranks per key are kept."""
+    d = values.where(F.col(v).isNotNull() & ~F.isnan(v)).select(*keys, F.col(v).cast("double").alias("_v"))
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = d.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    wk = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = counts.select(
+        "_pid", *keys, "_c",
+        F.coalesce(F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    pos = F.lit(q) * (F.col("_n") - 1)
+    offsets = offsets.select("_pid", *keys, "_off", F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
+                             (pos - F.floor(pos)).alias("_frac"), "_c")
+    # Only partitions that hold a wanted rank are numbered.
+    offsets = offsets.where((F.col("_lo") < F.col("_off") + F.col("_c")) & (F.col("_hi") >= F.col("_off")))
+    wl = Window.partitionBy("_pid", *keys).orderBy("_v")
+    local = ranged.join(offsets, ["_pid", *keys]).withColumn("_rank", F.col("_off") + F.row_number().over(wl) - 1)
+    picked = local.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
+    out = picked.groupBy(*keys).agg(
+        F.max_by("_v", F.when(F.col("_rank") == F.col("_lo"), F.lit(1))).alias("_vlo"),
+        F.max_by("_v", F.when(F.col("_rank") == F.col("_hi"), F.lit(1))).alias("_vhi"),
+        F.first("_frac").alias("_frac"))
+    return out.select(*keys, (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(name))
+
+
 def quantile_and_shortfall(returns: DataFrame, keys: list[str], r: str = "ret", q: float = 0.05,
                            shortfall: bool = True) -> DataFrame:
     """Per key: ``var`` = exact ``q`` quantile of ``r`` with linear interpolation (sign
     kept), and ``es`` = mean of the values at or below it."""
     rr = returns.where(F.col(r).isNotNull())
-    var = rr.groupBy(*keys).agg(F.percentile(F.col(r), q).alias("var"))
+    var = exact_quantile(rr, keys, r, q)
     if not shortfall:
         return var
     es = (rr.join(var, keys).groupBy(*keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div, units
 from tidemark.operators import orders as ords
+from tidemark.operators import risk
 from tidemark.operators import strategies as strat
 from tidemark.operators.compounding import running_product_peak
 from tidemark.operators.series import Blocked, blocked, density_buckets, running_totals, tick_series
@@ -126,15 +127,6 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
         .withColumn("cash", F.col("_cash_c") / F.lit(100.0)) \
         .withColumn("equity", F.col("_equity_c") / F.lit(100.0))
 
-    orders = long.where(F.col("signal") != 0).select(
-        "strategy", "symbol", "ts", "seq", F.when(F.col("dq") > 0, "BUY").otherwise("SELL").alias("action"),
-        F.abs("dq").alias("qty"), "price")
-    orders = orders.withColumn("error", ords.validation()).withColumn(
-        "status", F.when(F.col("error").isNull(), "FILLED").otherwise("INVALID"))
-    orders.write.mode("overwrite").parquet(f"{folder}/order_ledger")
-    spark.read.parquet(f"{folder}/order_ledger").where(F.col("status") == "INVALID") \
-        .write.mode("overwrite").parquet(f"{folder}/error_log")
-
     b = Blocked(long, ["strategy", "symbol"], rn="rn", halo=1,
                 block_rows=int(spark.conf.get("tidemark.series.blockRows", "1000000")))
     r = F.coalesce(safe_div(F.col("_equity_c"), b.lag("_equity_c")) - F.lit(1.0), F.lit(0.0))
@@ -142,10 +134,22 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
     curve = curve.withColumn("_f", F.lit(1.0) + F.col("r"))
     curve = running_product_peak(curve, ["strategy", "symbol"], ["ts", "seq"], "_bucket", "_f")
     curve = curve.withColumn("dd", safe_div(F.col("peak") - F.col("v"), F.col("peak")))
-    curve.select("strategy", "symbol", "ts", "seq", "price", "position", "cash", "equity", "r", "v", "dd") \
-        .write.mode("overwrite").parquet(f"{folder}/equity_curve")
+    # The equity curve is computed once and written; the order ledger, its error log
+    # and the report are read from it.
+    curve.select("strategy", "symbol", "ts", "seq", "price", "signal", "dq", "position", "cash", "equity", "r", "v",
+                 "dd").write.mode("overwrite").parquet(f"{folder}/equity_curve")
     curve = spark.read.parquet(f"{folder}/equity_curve")
-    var = curve.groupBy("strategy", "symbol").agg(F.percentile("r", 0.05).alias("var_95"))
+
+    orders = curve.where(F.col("signal") != 0).select(
+        "strategy", "symbol", "ts", "seq", F.when(F.col("dq") > 0, "BUY").otherwise("SELL").alias("action"),
+        F.abs("dq").alias("qty"), "price")
+    orders = orders.withColumn("error", ords.validation()).withColumn(
+        "status", F.when(F.col("error").isNull(), "FILLED").otherwise("INVALID"))
+    orders.write.mode("overwrite").parquet(f"{folder}/order_ledger")
+    spark.read.parquet(f"{folder}/order_ledger").where(F.col("status") == "INVALID") \
+        .write.mode("overwrite").parquet(f"{folder}/error_log")
+
+    var = risk.exact_quantile(curve, ["strategy", "symbol"], "r", 0.05, "var_95")
     last = F.struct("ts", "seq")
     stats = curve.join(var, ["strategy", "symbol"]).groupBy("strategy", "symbol").agg(
         F.max_by("position", last).alias("final_position"), F.max_by("cash", last).alias("final_cash"),
