@@ -17,7 +17,7 @@ from tidemark.operators import risk
 from tidemark.operators import strategies as strat
 from tidemark.operators.compounding import running_product_peak
 from tidemark.operators.series import Blocked, blocked, density_buckets, running_totals, tick_series
-from tidemark.session import output_dir
+from tidemark.session import materialize, output_dir
 from tidemark.tables import read_table
 
 FEED_CASH = 100_000.0
@@ -170,7 +170,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     trades, position, cash, value at the last price and PnL side by side."""
     runs = [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0), strat.zscore(5, 1.0, 10.0),
             strat.breakout(3, 10.0)]
-    s = _series(spark, data_dir)
+    s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
     rows = strat.signal_rows(s, runs, nonzero=False)
     last = s.groupBy("symbol").agg(F.max_by("price", F.struct("ts", "seq")).alias("_last"))
     agg = rows.groupBy("strategy", "symbol").agg(

@@ -18,6 +18,7 @@ from tidemark.functions.columns import safe_div, units
 from tidemark.operators import indicators as ind
 from tidemark.operators.fills import shared_cash_fills
 from tidemark.operators.series import daily_series, daily_window, panel, raw_close
+from tidemark.session import materialize
 from tidemark.tables import read_table
 
 CLOSE_SCALE = 4  # daily closes carry four decimals
@@ -305,7 +306,7 @@ def constrained_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     cash pool with a 0.35% fee; cash, holdings value, total and PnL per date."""
     p = breakout_frame(panel(_closes(spark, data_dir)))
     rows = p.select(F.lit("volatility_breakout").alias("account"), "ticker", "trade_date", "close", "trade_signal")
-    return shared_cash_fills(rows).select("trade_date", "cash", "value", "total", "cum_pnl")
+    return shared_cash_fills(materialize(rows)).select("trade_date", "cash", "value", "total", "cum_pnl")
 
 
 def panel_strategy_comparison(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0,
@@ -329,7 +330,8 @@ def panel_strategy_comparison(spark: SparkSession, data_dir: str, cash: float =
     rows = runs[0]
     for r in runs[1:]:
         rows = rows.unionByName(r)
-    fills = shared_cash_fills(rows, initial_cash=cash, fee=fee).withColumnRenamed("account", "strategy")
+    # The signal rows feed several branches of the fill logic; they are written once.
+    fills = shared_cash_fills(materialize(rows), initial_cash=cash, fee=fee).withColumnRenamed("account", "strategy")
     bh = buy_and_hold(spark, data_dir, cash)
     bh_rows = bh.select(F.lit("buy_and_hold").alias("strategy"), "trade_date", F.lit(None).cast("double").alias("cash"),
                         F.lit(None).cast("double").alias("value"), F.col("value").alias("total"), "cum_pnl")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import portfolio as pf
 from tidemark.operators import risk
 from tidemark.operators.series import tick_series
-from tidemark.session import output_dir
+from tidemark.session import materialize, output_dir
 from tidemark.sources import instruments as inst
 from tidemark.sources import portfolios as src
 from tidemark.tables import read_table
@@ -28,6 +28,11 @@ def _tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return docs, src.node_variants(docs)
 
 
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick series, written once: volatility and drawdown both read it."""
+    return materialize(tick_series(read_table(spark, data_dir, "ticks")).select("symbol", "ts", "seq", "price", "rn"))
+
+
 def symbol_risk(series: DataFrame) -> DataFrame:
     """Per symbol of a tick series: volatility = sample deviation of price/previous - 1,
     drawdown = minimum of price / running maximum - 1."""
@@ -83,7 +88,7 @@ def portfolio_tree_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_position_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding with its value and its symbol's volatility and drawdown."""
     _, variants = _tree(spark, data_dir)
-    metrics = symbol_risk(tick_series(read_table(spark, data_dir, "ticks")))
+    metrics = symbol_risk(_series(spark, data_dir))
     h = pf.with_risk(src.holdings(variants), metrics)
     return h.select("doc_id", "path", "ordinal", "symbol", "value", "volatility", "drawdown")
 
@@ -95,7 +100,7 @@ def portfolio_risk_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_dir(spark, "portfolio_risk_report", out_dir)
     docs, variants = _tree(spark, data_dir)
     nodes = src.nodes(variants)
-    metrics = symbol_risk(tick_series(read_table(spark, data_dir, "ticks")))
+    metrics = symbol_risk(_series(spark, data_dir))
     held = pf.with_risk(src.holdings(variants), metrics)
     held.write.mode("overwrite").parquet(f"{folder}/positions")
     held = spark.read.parquet(f"{folder}/positions")
@@ -116,7 +121,7 @@ def instrument_metrics(spark: SparkSession, data_dir: str,
     ``extra`` adds named aggregate columns over the symbol's returns (column ``ret``)."""
     instruments = read_table(spark, data_dir, "instruments")
     valid = instruments.where(inst.known_type("type")).select("symbol", "type", F.col("price").alias("value"))
-    s = tick_series(read_table(spark, data_dir, "ticks"))
+    s = materialize(tick_series(read_table(spark, data_dir, "ticks")).select("symbol", "ts", "seq", "price", "rn"))
     r = risk.tick_returns(s)
     aggs = [F.stddev_samp("ret").alias("volatility")]
     for name, c in (extra or {}).items():

@@ -18,6 +18,7 @@ from tidemark.operators import signals as sig
 from tidemark.operators import strategies as strat
 from tidemark.operators.series import (blocked, density_buckets, once_per_seq, running_totals,
                                        tick_series)
+from tidemark.session import materialize
 from tidemark.tables import read_table
 
 SERIES_COLS = ["symbol", "seq", "ts", "price"]
@@ -290,14 +291,14 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_with_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's i-th tick return beside the benchmark ETF's i-th return."""
-    s = _series(spark, data_dir)
+    s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
     bench = risk.benchmark_symbol(s, read_table(spark, data_dir, "instruments"))
     return risk.paired_returns(risk.tick_returns(s), bench)
 
 
 def beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, beta of tick returns against the benchmark ETF's, paired by ordinal."""
-    s = _series(spark, data_dir)
+    s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
     bench = risk.benchmark_symbol(s, read_table(spark, data_dir, "instruments"))
     r = risk.tick_returns(s)
     pairs = risk.paired_returns(r, bench)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tidemark job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast decisions and skewed-partition splitting) and Arrow for the grouped
@@ -34,17 +35,33 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their durable outputs (ledgers, logs, quarantine tables, stream
-    checkpoints) below this folder so that they survive the loss of any executor.
+    checkpoints) and lineage cuts below this folder so that they survive the loss of
+    any executor. On a cluster the setting is required. A single-machine session
+    (``local`` master) without one gets a fresh folder on that machine, which is then
+    the shared folder of its only executor.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back, so that a
+    job using it in several branches computes it once and a lost executor does not
+    recompute its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder for one run of ``job``: ``out_dir`` when given, else a fresh folder below
     the shared folder (never reused, so no run overwrites another)."""
