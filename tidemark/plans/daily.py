@@ -8,8 +8,6 @@ spreads over tickers.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import safe_div, units
 from tidemark.operators import indicators as ind
 from tidemark.operators.fills import shared_cash_fills
-from tidemark.operators.series import daily_series, daily_window, panel, raw_close
+from tidemark.operators.series import daily_series, daily_window, panel
 from tidemark.session import materialize
 from tidemark.tables import read_table
 
