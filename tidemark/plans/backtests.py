@@ -46,7 +46,7 @@ def shared_account_ledger(signals: DataFrame, cash: float) -> DataFrame:
 def backtest_ticks(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) -> DataFrame:
     """Z-score reversion then channel breakout on every symbol, filled at the signalling
     tick's price into one account; the order ledger with position and cash after each."""
-    sig = strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES)
+    sig = materialize(strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES))
     led = shared_account_ledger(sig, cash)
     return led.select("seq", "rank", "symbol", F.col("qty").alias("dq"), "price", "position", "cash")
 
@@ -62,9 +62,11 @@ def equity_curve(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) ->
     wide = strat.signal_columns(s, [strat.zscore(5, 1.0, 10.0)])
     b = blocked(wide, halo=1)
     wide = b.finish(b.df.withColumn("_p_prev", b.lag("price")))
-    wide = wide.withColumn("dq", F.col("sig_0") * F.lit(10.0))
-    d = density_buckets(wide, ["symbol"], "ts", target_rows=_target(spark))
-    d = running_totals(d, ["symbol"], ["ts", "seq"], "_bucket", sums={"pos": "dq"}).drop("_bucket")
+    wide = wide.select("symbol", "ts", "seq", "price", "_p_prev", (F.col("sig_0") * F.lit(10.0)).alias("dq"))
+    # Each running total reads its input twice (local pass and bucket totals), so the
+    # inputs are written once rather than recomputed from the ticks.
+    d = density_buckets(materialize(wide), ["symbol"], "ts", target_rows=_target(spark))
+    d = materialize(running_totals(d, ["symbol"], ["ts", "seq"], "_bucket", sums={"pos": "dq"}).drop("_bucket"))
     delta = F.col("pos") * F.col("price") - (F.col("pos") - F.col("dq")) * F.coalesce("_p_prev", F.lit(0.0))
     d = d.withColumn("_delta", delta).withColumn("_flow", F.col("dq") * F.col("price"))
     d = density_buckets(d, [], "ts", target_rows=_target(spark))
@@ -116,7 +118,8 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
         wide = wide.withColumn(f"dq_{i}", F.col(f"sig_{i}").cast("long") * F.lit(10))
         sums[f"pos_{i}"] = f"dq_{i}"
         sums[f"flow_{i}"] = F.col(f"dq_{i}") * F.col("_pc")
-    d = density_buckets(wide, ["symbol"], "ts", target_rows=_target(spark))
+    keep = ["symbol", "ts", "seq", "price", "rn", "_pc"] + [c for i in range(len(runs)) for c in (f"sig_{i}", f"dq_{i}")]
+    d = density_buckets(materialize(wide.select(*keep)), ["symbol"], "ts", target_rows=_target(spark))
     d = running_totals(d, ["symbol"], ["ts", "seq"], "_bucket", sums=sums)
     items = [F.struct(F.lit(r.name).alias("strategy"), F.col(f"sig_{i}").alias("signal"),
                       F.col(f"dq_{i}").cast("double").alias("dq"), F.col(f"pos_{i}").alias("_pos"),
@@ -126,6 +129,7 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
         .withColumn("position", F.col("_pos").cast("double")) \
         .withColumn("cash", F.col("_cash_c") / F.lit(100.0)) \
         .withColumn("equity", F.col("_equity_c") / F.lit(100.0))
+    long = materialize(long)
 
     b = Blocked(long, ["strategy", "symbol"], rn="rn", halo=1,
                 block_rows=int(spark.conf.get("tidemark.series.blockRows", "1000000")))
