@@ -96,3 +96,11 @@ SELECT i.symbol, i.type, i.price AS value, vol.volatility, bt.beta, dd.max_drawd
 FROM instruments i LEFT JOIN vol USING (symbol) LEFT JOIN bt USING (symbol) LEFT JOIN dd USING (symbol)
 WHERE i.type IN ('Stock', 'Bond', 'ETF')
 """
+
+CUSTOM_METRIC_SQL = INSTRUMENT_METRICS_SQL.replace(
+    "vol AS (SELECT symbol, stddev_samp(ret) AS volatility FROM r GROUP BY symbol),",
+    "vol AS (SELECT symbol, stddev_samp(ret) AS volatility, min(ret) AS worst_return,"
+    " avg(CASE WHEN ret IS NOT NULL THEN CAST(ret > 0 AS DOUBLE) END) AS up_share FROM r GROUP BY symbol),",
+).replace("SELECT i.symbol, i.type, i.price AS value, vol.volatility, bt.beta, dd.max_drawdown",
+          "SELECT i.symbol, i.type, i.price AS value, vol.volatility, bt.beta, dd.max_drawdown, vol.worst_return,"
+          " vol.up_share")
