@@ -163,3 +163,59 @@ SELECT grid.ticker, CAST(grid.bin AS INTEGER) AS bin, lo + (grid.bin - 1) * w AS
        coalesce(c, 0) AS count, coalesce(c, 0) / (n * w) AS density
 FROM grid LEFT JOIN cnt ON cnt.ticker = grid.ticker AND cnt.bin = grid.bin
 """
+
+# Exponential means by recursion over each ticker's rows: a missing close carries the
+# mean and counts a gap; the next close weighs the carried mean by (1 - alpha)^(gap + 1).
+_EMA_RECURSION = """
+WITH RECURSIVE d AS (
+  SELECT DISTINCT ON (ticker, trade_date) ticker, trade_date,
+         CASE WHEN close IS NULL OR NOT isfinite(close) OR close <= 0 THEN NULL ELSE close END AS close
+  FROM daily_closes
+), s AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn FROM d),
+e(ticker, rn, trade_date, close, f, sl, g) AS (
+  SELECT ticker, rn, trade_date, close, close, close, 0
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.ticker, s.rn, s.trade_date, s.close,
+         CASE WHEN s.close IS NULL THEN e.f WHEN e.f IS NULL THEN s.close
+              ELSE (pow(1 - 2.0 / (FAST + 1), e.g + 1) * e.f + 2.0 / (FAST + 1) * s.close)
+                   / (pow(1 - 2.0 / (FAST + 1), e.g + 1) + 2.0 / (FAST + 1)) END,
+         CASE WHEN s.close IS NULL THEN e.sl WHEN e.sl IS NULL THEN s.close
+              ELSE (pow(1 - 2.0 / (SLOW + 1), e.g + 1) * e.sl + 2.0 / (SLOW + 1) * s.close)
+                   / (pow(1 - 2.0 / (SLOW + 1), e.g + 1) + 2.0 / (SLOW + 1)) END,
+         CASE WHEN s.close IS NULL AND e.f IS NOT NULL THEN e.g + 1 ELSE 0 END
+  FROM e JOIN s ON s.ticker = e.ticker AND s.rn = e.rn + 1
+)
+"""
+
+
+def _ema_sql(fast: int, slow: int) -> str:
+    return _EMA_RECURSION.replace("FAST", str(fast)).replace("SLOW", str(slow))
+
+
+EMA_SQL = _ema_sql(12, 26) + """
+SELECT ticker, trade_date, close, f AS ema FROM e
+"""
+
+# The signal line is the EMA of the MACD line, which is never missing once the first
+# close has been seen (missing closes carry both means); a second recursion runs it.
+_MACD = _ema_sql(12, 26) + """
+, l AS (SELECT ticker, rn, trade_date, close, f - sl AS line FROM e),
+m(ticker, rn, trade_date, close, line, sig) AS (
+  SELECT ticker, rn, trade_date, close, line, line FROM l WHERE rn = 1
+  UNION ALL
+  SELECT l.ticker, l.rn, l.trade_date, l.close, l.line,
+         CASE WHEN l.line IS NULL THEN m.sig WHEN m.sig IS NULL THEN l.line
+              ELSE (1 - 2.0 / 10) * m.sig + 2.0 / 10 * l.line END
+  FROM m JOIN l ON l.ticker = m.ticker AND l.rn = m.rn + 1
+)
+"""
+
+MACD_SQL = _MACD + """
+SELECT ticker, trade_date, close, line, sig AS signal_line FROM m
+"""
+
+MACD_SIGNAL_SQL = _MACD + """
+SELECT ticker, trade_date, close, line, sig AS signal_line,
+       CASE WHEN line > sig THEN 1 WHEN line < sig THEN -1 ELSE 0 END AS signal FROM m
+"""
