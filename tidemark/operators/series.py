@@ -185,33 +185,46 @@ def once_per_seq(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["seq"])
 
 
-def tick_series(ticks: DataFrame, *, valid_only: bool = True) -> DataFrame:
+def tick_series(ticks: DataFrame, *, valid_only: bool = True,
+                sums: Mapping[str, Column] | None = None) -> DataFrame:
     """The per-symbol tick series: once per ``seq``, rows with a NULL, NaN or non-positive
     price dropped (unless ``valid_only`` is False), numbered ``rn`` from 1 per symbol in
-    ``(ts, seq)`` order. Columns: symbol, ts, seq, price, volume, rn.
+    ``(ts, seq)`` order. Columns: symbol, ts, seq, price, volume, rn, plus one running
+    (inclusive) sum per entry of ``sums`` (output name -> expression over the tick).
 
     One full-width shuffle: rows are clustered by ``(symbol, time bucket)``, where
     replays (exact copies, so same symbol and time) meet and are dropped next to each
-    other in ``(ts, seq)`` order, and each bucket is numbered locally. Bucket widths
-    and the count of distinct ticks per bucket (the numbering offsets) come from two
-    narrow aggregations with map-side combining."""
+    other in ``(ts, seq)`` order, and each bucket is numbered and summed locally. Bucket
+    widths and the per-bucket totals (the offsets) come from narrow aggregations with
+    map-side combining."""
     spark = ticks.sparkSession
     bucket_rows, _ = _settings(spark)
+    sums = dict(sums or {})
     t = ticks.select("symbol", "ts", "seq", "price", "volume")
     if valid_only:
         t = t.where(valid_price("price"))
     t = density_buckets(t, ["symbol"], "ts", target_rows=bucket_rows)
+    t = t.select("*", *[e.alias(f"_in_{n}") for n, e in sums.items()])
     part = ["symbol", "_bucket"]
     w = Window.partitionBy(*part).orderBy("ts", "seq")
+    upto = w.rowsBetween(UNBOUNDED, 0)
     local = (t.repartition(*part)
              .withColumn("_dup", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False)))
              .where(~F.col("_dup"))
-             .withColumn("_lc", F.count(F.lit(1)).over(w.rowsBetween(UNBOUNDED, 0))))
-    per_bucket = t.groupBy(*part).agg(F.count_distinct("seq").alias("_bc"))
+             .select("*", F.count(F.lit(1)).over(upto).alias("_lc"),
+                     *[F.sum(f"_in_{n}").over(upto).alias(f"_ls_{n}") for n in sums]))
+    if sums:
+        once = t.groupBy(*part, "seq").agg(*[F.first(f"_in_{n}").alias(f"_in_{n}") for n in sums])
+        per_bucket = once.groupBy(*part).agg(F.count(F.lit(1)).alias("_bc"),
+                                             *[F.sum(f"_in_{n}").alias(f"_bs_{n}") for n in sums])
+    else:
+        per_bucket = t.groupBy(*part).agg(F.count_distinct("seq").alias("_bc"))
     wb = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
-    offsets = per_bucket.select(*part, F.coalesce(F.sum("_bc").over(wb), F.lit(0)).alias("_oc"))
+    offsets = per_bucket.select(*part, F.coalesce(F.sum("_bc").over(wb), F.lit(0)).alias("_oc"),
+                                *[F.sum(f"_bs_{n}").over(wb).alias(f"_os_{n}") for n in sums])
     out = local.join(offsets, part, "inner")
-    return out.select("symbol", "ts", "seq", "price", "volume", (F.col("_lc") + F.col("_oc")).alias("rn"))
+    return out.select("symbol", "ts", "seq", "price", "volume", (F.col("_lc") + F.col("_oc")).alias("rn"),
+                      *[add_nullable(F.col(f"_ls_{n}"), F.col(f"_os_{n}")).alias(n) for n in sums])
 
 
 def blocked(series: DataFrame, halo: int, keys: Sequence[str] = ("symbol",), rn: str = "rn") -> Blocked:

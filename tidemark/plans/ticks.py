@@ -92,7 +92,7 @@ def sma_partial(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, mean of all prices so far, current included."""
-    s = _running_sums(_series(spark, data_dir))
+    s = _running_sums(spark, data_dir)
     return s.select(*SERIES_COLS, (F.col("_sum_p") / F.col("rn")).alias("mean"))
 
 
@@ -149,14 +149,12 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ signals
-def _running_sums(series: DataFrame) -> DataFrame:
-    """Series with running sums of price (``_sum_p``) and of price units (``_sum_u``)."""
-    spark = series.sparkSession
-    target = int(spark.conf.get("tidemark.series.bucketRows", "1000000"))
-    d = density_buckets(series.withColumn("_u", units("price", strat.PRICE_SCALE)), ["symbol"], "ts",
-                        target_rows=target)
-    return running_totals(d, ["symbol"], ["ts", "seq"], "_bucket",
-                          sums={"_sum_p": "price", "_sum_u": "_u"}).drop("_bucket")
+def _running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with price units ``_u`` and running sums of price (``_sum_p``) and of price
+    units (``_sum_u``), computed in the series' own pass."""
+    u = units("price", strat.PRICE_SCALE)
+    s = tick_series(read_table(spark, data_dir, "ticks"), sums={"_sum_p": F.col("price"), "_sum_u": u})
+    return s.withColumn("_u", u)
 
 
 def mean_reversion_signal(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -174,13 +172,13 @@ def momentum_signal(spark: SparkSession, data_dir: str, window: int = 3) -> Data
 
 def expanding_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, buy below and sell above the mean of all prices so far."""
-    s = _running_sums(_series(spark, data_dir))
+    s = _running_sums(spark, data_dir)
     return s.select(*SERIES_COLS, sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=True).alias("signal"))
 
 
 def expanding_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, buy above and sell below the mean of all prices so far."""
-    s = _running_sums(_series(spark, data_dir))
+    s = _running_sums(spark, data_dir)
     return s.select(*SERIES_COLS, sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=False).alias("signal"))
 
 
@@ -214,7 +212,7 @@ def channel_breakout(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Signals of the expanding-mean and the ``n``-row-mean reversion rules on every
     tick, one row per non-zero signal, with the short 'BUY SYM at PRICE' message."""
-    s = _running_sums(_series(spark, data_dir))
+    s = _running_sums(spark, data_dir)
     b = blocked(s, halo=n - 1)
     d = b.df.select(*SERIES_COLS, "_copy", "_blk",
                     sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=True).alias("expanding"),
