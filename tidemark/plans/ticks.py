@@ -142,10 +142,17 @@ def rolling_metrics_report(spark: SparkSession, data_dir: str, n: int = 20) -> D
                              ind.rolling_sharpe(b, n).alias("rolling_sharpe")))
 
 
+def _peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with the running peak price, computed in the series' own pass, and the
+    drawdown in both sign conventions."""
+    s = tick_series(read_table(spark, data_dir, "ticks"), maxes={"peak": F.col("price")})
+    return s.select("*", (F.col("price") / F.col("peak") - 1.0).alias("dd_below"),
+                    ((F.col("peak") - F.col("price")) / F.col("peak")).alias("dd_from_peak"))
+
+
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, running peak and drawdown in both sign conventions."""
-    d = risk.running_peak_drawdown(_series(spark, data_dir))
-    return d.select(*SERIES_COLS, "peak", "dd_below", "dd_from_peak")
+    return _peaks(spark, data_dir).select(*SERIES_COLS, "peak", "dd_below", "dd_from_peak")
 
 
 # ------------------------------------------------------------------ signals
@@ -284,7 +291,7 @@ def symbol_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the deepest fall below the running peak (a non-positive fraction)."""
-    return risk.max_drawdown(_series(spark, data_dir))
+    return _peaks(spark, data_dir).groupBy("symbol").agg(F.min("dd_below").alias("max_drawdown"))
 
 
 def pair_with_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
