@@ -19,7 +19,11 @@ from tidemark.operators.series import blocked
 
 
 def tick_returns(series: DataFrame) -> DataFrame:
-    """The series with ``ret`` = price / previous price - 1 (NULL on the first row)."""
+    """The series with ``ret`` = price / previous price - 1 (NULL on the first row).
+    A series built with the previous price (``prev_price``, see
+    :func:`tidemark.operators.series.tick_series`) needs no further shuffle."""
+    if "prev_price" in series.columns:
+        return series.withColumn("ret", F.try_divide(F.col("price"), F.col("prev_price")) - F.lit(1.0))
     b = blocked(series, halo=1)
     return b.finish(b.df.withColumn("ret", simple_return(b)))
 

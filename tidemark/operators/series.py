@@ -187,12 +187,14 @@ def once_per_seq(ticks: DataFrame) -> DataFrame:
 
 def tick_series(ticks: DataFrame, *, valid_only: bool = True,
                 sums: Mapping[str, Column] | None = None,
-                maxes: Mapping[str, Column] | None = None) -> DataFrame:
+                maxes: Mapping[str, Column] | None = None,
+                previous: Mapping[str, Column] | None = None) -> DataFrame:
     """The per-symbol tick series: once per ``seq``, rows with a NULL, NaN or non-positive
     price dropped (unless ``valid_only`` is False), numbered ``rn`` from 1 per symbol in
     ``(ts, seq)`` order. Columns: symbol, ts, seq, price, volume, rn, plus one running
-    (inclusive) sum per entry of ``sums`` and one running maximum per entry of
-    ``maxes`` (output name -> expression over the tick).
+    (inclusive) sum per entry of ``sums``, one running maximum per entry of ``maxes``
+    and the previous tick's value per entry of ``previous`` (output name -> expression
+    over the tick; NULL on a symbol's first tick).
 
     One full-width shuffle: rows are clustered by ``(symbol, time bucket)``, where
     replays (exact copies, so same symbol and time) meet and are dropped next to each
@@ -203,11 +205,12 @@ def tick_series(ticks: DataFrame, *, valid_only: bool = True,
     bucket_rows, _ = _settings(spark)
     sums = dict(sums or {})
     maxes = dict(maxes or {})
+    previous = dict(previous or {})
     t = ticks.select("symbol", "ts", "seq", "price", "volume")
     if valid_only:
         t = t.where(valid_price("price"))
     t = density_buckets(t, ["symbol"], "ts", target_rows=bucket_rows)
-    t = t.select("*", *[e.alias(f"_in_{n}") for n, e in {**sums, **maxes}.items()])
+    t = t.select("*", *[e.alias(f"_in_{n}") for n, e in {**sums, **maxes, **previous}.items()])
     part = ["symbol", "_bucket"]
     w = Window.partitionBy(*part).orderBy("ts", "seq")
     upto = w.rowsBetween(UNBOUNDED, 0)
@@ -216,25 +219,32 @@ def tick_series(ticks: DataFrame, *, valid_only: bool = True,
              .where(~F.col("_dup"))
              .select("*", F.count(F.lit(1)).over(upto).alias("_lc"),
                      *[F.sum(f"_in_{n}").over(upto).alias(f"_ls_{n}") for n in sums],
-                     *[F.max(f"_in_{n}").over(upto).alias(f"_lx_{n}") for n in maxes]))
+                     *[F.max(f"_in_{n}").over(upto).alias(f"_lx_{n}") for n in maxes],
+                     *[F.lag(f"_in_{n}").over(w).alias(f"_lp_{n}") for n in previous]))
     if sums:
         once = t.groupBy(*part, "seq").agg(*[F.first(f"_in_{n}").alias(f"_in_{n}") for n in sums])
         per_bucket = once.groupBy(*part).agg(F.count(F.lit(1)).alias("_bc"),
                                              *[F.sum(f"_in_{n}").alias(f"_bs_{n}") for n in sums])
     else:
         per_bucket = t.groupBy(*part).agg(F.count_distinct("seq").alias("_bc"))
-    if maxes:
-        # A replay repeats a value, so maxima need no de-duplication.
+    if maxes or previous:
+        # A replay repeats a value, so maxima and last values need no de-duplication.
+        last = F.struct("ts", "seq")
         per_bucket = per_bucket.join(
-            t.groupBy(*part).agg(*[F.max(f"_in_{n}").alias(f"_bx_{n}") for n in maxes]), part)
+            t.groupBy(*part).agg(*[F.max(f"_in_{n}").alias(f"_bx_{n}") for n in maxes],
+                                 *[F.max_by(f"_in_{n}", last).alias(f"_bl_{n}") for n in previous]), part)
     wb = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
     offsets = per_bucket.select(*part, F.coalesce(F.sum("_bc").over(wb), F.lit(0)).alias("_oc"),
                                 *[F.sum(f"_bs_{n}").over(wb).alias(f"_os_{n}") for n in sums],
-                                *[F.max(f"_bx_{n}").over(wb).alias(f"_ox_{n}") for n in maxes])
+                                *[F.max(f"_bx_{n}").over(wb).alias(f"_ox_{n}") for n in maxes],
+                                *[F.lag(f"_bl_{n}").over(Window.partitionBy("symbol").orderBy("_bucket"))
+                                  .alias(f"_op_{n}") for n in previous])
     out = local.join(offsets, part, "inner")
     return out.select("symbol", "ts", "seq", "price", "volume", (F.col("_lc") + F.col("_oc")).alias("rn"),
                       *[add_nullable(F.col(f"_ls_{n}"), F.col(f"_os_{n}")).alias(n) for n in sums],
-                      *[F.greatest(F.col(f"_lx_{n}"), F.col(f"_ox_{n}")).alias(n) for n in maxes])
+                      *[F.greatest(F.col(f"_lx_{n}"), F.col(f"_ox_{n}")).alias(n) for n in maxes],
+                      *[F.when(F.col("_lc") == 1, F.col(f"_op_{n}")).otherwise(F.col(f"_lp_{n}")).alias(n)
+                        for n in previous])
 
 
 def blocked(series: DataFrame, halo: int, keys: Sequence[str] = ("symbol",), rn: str = "rn") -> Blocked:

@@ -30,7 +30,8 @@ def _tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick series, written once: volatility and drawdown both read it."""
-    return materialize(tick_series(read_table(spark, data_dir, "ticks")).select("symbol", "ts", "seq", "price", "rn"))
+    s = tick_series(read_table(spark, data_dir, "ticks"), previous={"prev_price": F.col("price")})
+    return materialize(s.select("symbol", "ts", "seq", "price", "rn", "prev_price"))
 
 
 def symbol_risk(series: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def instrument_metrics(spark: SparkSession, data_dir: str,
     ``extra`` adds named aggregate columns over the symbol's returns (column ``ret``)."""
     instruments = read_table(spark, data_dir, "instruments")
     valid = instruments.where(inst.known_type("type")).select("symbol", "type", F.col("price").alias("value"))
-    s = materialize(tick_series(read_table(spark, data_dir, "ticks")).select("symbol", "ts", "seq", "price", "rn"))
+    s = _series(spark, data_dir)
     r = risk.tick_returns(s)
     aggs = [F.stddev_samp("ret").alias("volatility")]
     for name, c in (extra or {}).items():

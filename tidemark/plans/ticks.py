@@ -28,6 +28,12 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_series(read_table(spark, data_dir, "ticks"))
 
 
+def _series_with_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series with each tick's previous price (``prev_price``), from the same pass,
+    so returns need no further shuffle."""
+    return tick_series(read_table(spark, data_dir, "ticks"), previous={"prev_price": F.col("price")})
+
+
 # ------------------------------------------------------------------ cleaning and order
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ticks once per seq; NaN prices become NULL, zero prices stay."""
@@ -69,7 +75,7 @@ def series_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ indicators
 def tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, price / previous price - 1 (NULL on the first row)."""
-    return risk.tick_returns(_series(spark, data_dir)).select(*SERIES_COLS, "ret")
+    return risk.tick_returns(_series_with_previous(spark, data_dir)).select(*SERIES_COLS, "ret")
 
 
 def price_change(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
@@ -262,7 +268,7 @@ def signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ risk
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.tick_returns(_series(spark, data_dir))
+    return risk.tick_returns(_series_with_previous(spark, data_dir))
 
 
 def value_at_risk(spark: SparkSession, data_dir: str, q: float = 0.05) -> DataFrame:
@@ -296,14 +302,14 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_with_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's i-th tick return beside the benchmark ETF's i-th return."""
-    s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
+    s = materialize(_series_with_previous(spark, data_dir).select("symbol", "ts", "seq", "price", "rn", "prev_price"))
     bench = risk.benchmark_symbol(s, read_table(spark, data_dir, "instruments"))
     return risk.paired_returns(risk.tick_returns(s), bench)
 
 
 def beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, beta of tick returns against the benchmark ETF's, paired by ordinal."""
-    s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
+    s = materialize(_series_with_previous(spark, data_dir).select("symbol", "ts", "seq", "price", "rn", "prev_price"))
     bench = risk.benchmark_symbol(s, read_table(spark, data_dir, "instruments"))
     r = risk.tick_returns(s)
     pairs = risk.paired_returns(r, bench)
