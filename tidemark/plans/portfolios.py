@@ -8,7 +8,6 @@ series and is joined to holdings by symbol.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ from tidemark.tables import read_table
 
 
 def _tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(parsed documents, node variants). The parsed documents are persisted because
-    each expansion level reads them again."""
-    docs = src.documents(read_table(spark, data_dir, "portfolio_docs")).persist(StorageLevel.MEMORY_AND_DISK)
+    """(parsed documents, node variants). The parsed documents are written once to the
+    shared folder because each expansion level reads them again."""
+    docs = materialize(src.documents(read_table(spark, data_dir, "portfolio_docs")))
     return docs, src.node_variants(docs)
 
 
