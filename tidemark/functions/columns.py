@@ -54,3 +54,9 @@ def signal_action(signal: str | Column) -> Column:
     """BUY for +1, SELL for -1, NULL otherwise."""
     s = col(signal)
     return F.when(s > 0, F.lit("BUY")).when(s < 0, F.lit("SELL"))
+
+
+def utc_text(c: str | Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
+    """A timestamp printed as UTC wall-clock time with pattern ``fmt``, whatever the
+    session's time zone."""
+    return F.date_format(F.to_utc_timestamp(col(c), F.current_timezone()), fmt)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import safe_div, units
+from tidemark.functions.columns import safe_div, units, utc_text
 from tidemark.operators import orders as ords
 from tidemark.operators import risk
 from tidemark.operators import strategies as strat
@@ -86,7 +86,7 @@ def feed_backtest_alerts(spark: SparkSession, data_dir: str, cash: float = FEED_
         .withColumn("notional", F.abs("qty") * F.col("price"))
     sig.write.mode("overwrite").parquet(f"{folder}/signals")
     sig = spark.read.parquet(f"{folder}/signals")
-    line = F.format_string("%s %s %s %.0f %s @ %.2f", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    line = F.format_string("%s %s %s %.0f %s @ %.2f", utc_text("ts"),
                            F.col("strategy"), F.col("action"), F.abs("qty"), F.col("symbol"), F.col("price"))
     sig.select("seq", "strategy", line.alias("line")).write.mode("overwrite").parquet(f"{folder}/signal_log")
     sig.where(F.col("notional") >= threshold).select("seq", "strategy", "symbol", "notional") \

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import nan_to_null, units
+from tidemark.functions.columns import nan_to_null, units, utc_text
 from tidemark.operators import indicators as ind
 from tidemark.operators import risk
 from tidemark.operators import signals as sig
@@ -259,7 +259,7 @@ def signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log line per z-score signal with time, strategy, action, quantity, symbol,
     price and reason."""
     o = _zscore_orders(spark, data_dir)
-    line = F.format_string("%s | %s | %s %.0f %s @ %.2f | %s", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    line = F.format_string("%s | %s | %s %.0f %s @ %.2f | %s", utc_text("ts"),
                            F.col("strategy"), F.col("action"), F.abs("qty"), F.col("symbol"), F.col("price"),
                            sig.zscore_reason(F.col("signal"), F.col("z"), 1.0))
     return o.select("seq", "ts", "strategy", "action", F.abs("qty").alias("qty"), "symbol", "price", "z",
