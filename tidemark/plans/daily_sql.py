@@ -219,3 +219,45 @@ MACD_SIGNAL_SQL = _MACD + """
 SELECT ticker, trade_date, close, line, sig AS signal_line,
        CASE WHEN line > sig THEN 1 WHEN line < sig THEN -1 ELSE 0 END AS signal FROM m
 """
+
+# Strict broker per ticker by recursion over its valid closes: the previous row's
+# volatility-breakout signal trades one share at this row's close; a breach stops the
+# ticker with its prior cash and position, valued at the close of the breach row.
+BACKTEST_NEXT_BAR_SQL = """
+WITH RECURSIVE d AS (
+  SELECT DISTINCT ON (ticker, trade_date) ticker, trade_date,
+         CASE WHEN close IS NULL OR NOT isfinite(close) OR close <= 0 THEN NULL ELSE close END AS close
+  FROM daily_closes
+), r AS (
+  SELECT *, close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r,
+         row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn
+  FROM d WHERE close IS NOT NULL
+), v AS (
+  SELECT *, CASE WHEN count(r) OVER w = 20 THEN stddev_samp(r) OVER w END AS vol
+  FROM r WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+), s AS (
+  SELECT *, coalesce(lag(CASE WHEN r > vol THEN 1 WHEN r < -vol THEN -1 ELSE 0 END)
+                     OVER (PARTITION BY ticker ORDER BY trade_date), 0) AS act
+  FROM v
+), k(ticker, rn, cash, pos, last, breach, breach_date, stop) AS (
+  SELECT ticker, rn, 1000000.0::DOUBLE, 0.0::DOUBLE, close, NULL::VARCHAR, NULL::DATE, false FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.ticker, s.rn,
+         CASE WHEN s.act > 0 AND s.close <= k.cash THEN k.cash - s.close
+              WHEN s.act < 0 AND k.pos >= 1 THEN k.cash + s.close ELSE k.cash END,
+         CASE WHEN s.act > 0 AND s.close <= k.cash THEN k.pos + 1
+              WHEN s.act < 0 AND k.pos >= 1 THEN k.pos - 1 ELSE k.pos END,
+         s.close,
+         CASE WHEN s.act > 0 AND s.close > k.cash THEN 'insufficient cash'
+              WHEN s.act < 0 AND k.pos < 1 THEN 'insufficient shares' END,
+         CASE WHEN (s.act > 0 AND s.close > k.cash) OR (s.act < 0 AND k.pos < 1) THEN s.trade_date END,
+         (s.act > 0 AND s.close > k.cash) OR (s.act < 0 AND k.pos < 1)
+  FROM k JOIN s ON s.ticker = k.ticker AND s.rn = k.rn + 1
+  WHERE NOT k.stop
+)
+SELECT ticker, arg_max(pos, rn) AS position, arg_max(cash, rn) AS cash,
+       arg_max(cash + pos * last, rn) AS equity, arg_max(breach, rn) AS breach,
+       arg_max(breach_date, rn) AS breach_date
+FROM k WHERE ticker IN (SELECT ticker FROM s GROUP BY ticker HAVING count(*) >= 2)
+GROUP BY ticker
+"""
