@@ -22,6 +22,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII characters that are neither letters nor digits.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 class Words(NamedTuple):
@@ -70,28 +72,29 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return data, offsets - offsets[0]
 
 
-def _block_end(data: np.ndarray, offsets: np.ndarray, low: int) -> int:
+def _block_end(data: np.ndarray, offsets: np.ndarray, low: int, blank: np.ndarray) -> int:
     """End of the block from ``low``: no word crosses it."""
     high = low + _BLOCK
     while high < len(data):
         row = int(offsets[np.searchsorted(offsets, high, "right") - 1])
         if row > low:
             return row
-        blanks = np.flatnonzero(BLANK[data[low:high]])
+        blanks = np.flatnonzero(blank[data[low:high]])
         if len(blanks):
             return low + int(blanks[-1]) + 1
         high += high - low
     return len(data)
 
 
-def text_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Words:
-    """Words of all rows of a text column. ``fold_case`` hashes A-Z as a-z."""
+def text_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False, blank: np.ndarray = BLANK) -> Words:
+    """Words of all rows of a text column. ``fold_case`` hashes A-Z as a-z; ``blank``
+    flags the bytes that part words."""
     data, offsets = text_buffers(column)
     codes, parts, low = _byte_codes(fold_case), [], 0
     while low < len(data):
-        high = _block_end(data, offsets, low)
+        high = _block_end(data, offsets, low, blank)
         block = data[low:high]
-        inside = ~BLANK[block]
+        inside = ~blank[block]
         rows = offsets[np.searchsorted(offsets, low, "right"):np.searchsorted(offsets, high)] - low
         begin, stop = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
