@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -44,9 +45,9 @@ def _digest(found: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(found, salt).sum(dtype=np.uint64).view(np.int64)) for salt in (3, 5))
 
 
-def frequent_shingles(docs: DataFrame, words: int, least: int = 16) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, words: int, least: int = 8) -> np.ndarray:
     """Bits of the shingles that many different texts hold. Tasks count what they read
-    and send on only what they met in three texts or more, so single shingles are never
+    and send on only what they met in more than one text, so single shingles are never
     shuffled. The bits only steer the sort orders: a wrong one costs time, no link."""
 
     def tally(batches):
@@ -54,7 +55,7 @@ def frequent_shingles(docs: DataFrame, words: int, least: int = 16) -> np.ndarra
 
         def counted():
             values, counts = np.unique(np.concatenate(held) >> np.uint64(64 - FREQUENT_BITS), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             return pa.RecordBatch.from_arrays([pa.array(values[often].astype(np.int64)), pa.array(counts[often])], ["bit", "n"])
 
         for _, found in _sets(batches, words):
@@ -153,25 +154,31 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                     .select("doc_id", "n", "first", "second"), "texts")
 
     # The plainest text of a group has the fewest rare shingles: near-copies of one text
-    # resemble it more than each other.
-    plain = F.size(F.filter("first", lambda v: v < 0))
-    tokens = texts.select("doc_id", "n", plain.alias("rare"), F.explode("first").alias("token"))
-    groups = (tokens.groupBy("token").agg(F.min(F.struct("rare", "doc_id", "n")).alias("hub"), F.count("*").alias("size"))
-              .where("size > 1").select("token", "size", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")))
-    members = written(tokens.join(groups, "token").where("doc_id != hub").drop("rare"), "members")
-    alike = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    ordered = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    star = members.where(alike("n", "hub_n")).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).select(*ordered).distinct()
+    # resemble it more than each other. Ties go by a hash, the same in every group.
+    plain = F.shiftleft(F.size(F.filter("first", lambda v: v < 0)).cast("long"), 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    tokens = texts.select("doc_id", "n", plain.alias("plain"), F.posexplode("first").alias("place", "token"))
+    groups = (tokens.groupBy("token").agg(F.min_by("doc_id", "plain").alias("hub"), F.min_by("n", "plain").alias("hub_n"), F.count("*").alias("size"))
+              .where("size > 1"))
+    # A text that shares a shingle has all its earlier ones in its prefix. So those before
+    # it that no other prefix holds are in no text that shares it: they bound the overlap.
+    shared_before = F.row_number().over(W.partitionBy("doc_id").orderBy("place")) - 1
+    members = written(tokens.drop("plain").join(groups, "token").withColumn("most", F.col("n") - F.col("place") + shared_before)
+                      .where("doc_id != hub").drop("place"), "members")
+    enough = lambda most, *sizes: most * (100 + percent) >= percent * sum(sizes)
+    star = (members.withColumn("could", enough(F.least("most", "hub_n"), F.col("n"), F.col("hub_n")))
+            .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).agg(F.bool_and("could").alias("could"))
+            .where("could").select("a", "b"))
     links = _linked(star, texts, docs, words, percent)
 
     # Pairs without the hub, in groups where it left more than one component.
     parts = connected_components(links)
     apart = members.where("size > 2").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", "n", F.coalesce("component", "doc_id").alias("part"))
+        "token", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("part"))
     mixed = apart.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     apart = written(apart.join(mixed, "token", "left_semi"), "apart")
-    a, b = (apart.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "part"))) for s in "ab")
-    others = (a.join(b, "token").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("part_a") != F.col("part_b")) & alike("n_a", "n_b"))
+    a, b = (apart.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "most", "part"))) for s in "ab")
+    others = (a.join(b, "token").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("part_a") != F.col("part_b"))
+                                      & enough(F.least("most_a", "most_b"), F.col("n_a"), F.col("n_b")))
               .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = links.union(_linked(others, texts, docs, words, percent))
 
