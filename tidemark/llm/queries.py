@@ -14,6 +14,7 @@ from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_profiles
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data
+from tidemark.llm.quality_rules import judge
 from tidemark.tables import read_table
 
 
@@ -39,6 +40,11 @@ def personal_data_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined("strict"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it is kept, with its source as the host."""
+    return judge(read_table(spark, data_dir, "documents"))
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90% common three-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"), words=3, percent=90)
