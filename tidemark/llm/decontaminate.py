@@ -19,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import written
-from tidemark.llm.words import PUNCTUATION, Words, ngrams, text_words
+from tidemark.llm.words import PUNCTUATION, Words, ngrams, small_batches, text_words
 
 SEED_WORDS = 4
 #: An alignment earns this much at least, or the whole of a shorter item.
@@ -115,7 +115,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFra
     table = docs.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             grams, rows, places = _runs(batch.column(1))
             bit = (grams >> np.uint64(64 - _BITS)).astype(np.int64)
             hit = (table.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
@@ -140,7 +140,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFra
                .groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
 
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             words = _words(batch.column("text"))
             rows = []
             for key, spans, low, high in zip(batch.column("doc_id").to_pylist(), batch.column("windows").to_pylist(), words.first[:-1], words.first[1:]):

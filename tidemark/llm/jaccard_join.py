@@ -21,23 +21,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import written
-from tidemark.llm.words import mix, shingle_sets, text_words
+from tidemark.llm.words import mix, shingle_sets, small_batches, text_words
 
 #: The table of frequent shingles has 2**24 bits: 2 MB whatever the corpus holds.
 FREQUENT_BITS = 24
-_TALLY_SHINGLES = 4_000_000
+_TALLY_SHINGLES = 2_000_000
 _ORDERS = (0x1F3D5B79, 0x2E4C6A88)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int):
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        yield from zip(ids, shingle_sets(text_words(batch.column(1), fold_case=True), words))
+    for batch in small_batches(batches):
+        yield from zip(batch.column(0).to_pylist(), shingle_sets(text_words(batch.column(1), fold_case=True), words))
 
 
 def _digest(found: np.ndarray) -> tuple[int, int]:
@@ -116,7 +114,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, docs: DataFrame, words: int, per
                     .select("a", "b"), "candidates")
 
     def whole(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = shingle_sets(text_words(batch.column(1), fold_case=True), words)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "shingles"])
 
@@ -157,28 +155,29 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     # resemble it more than each other. Ties go by a hash, the same in every group.
     plain = F.shiftleft(F.size(F.filter("first", lambda v: v < 0)).cast("long"), 40) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     tokens = texts.select("doc_id", "n", plain.alias("plain"), F.posexplode("first").alias("place", "token"))
-    groups = (tokens.groupBy("token").agg(F.min_by("doc_id", "plain").alias("hub"), F.min_by("n", "plain").alias("hub_n"), F.count("*").alias("size"))
-              .where("size > 1"))
-    # A text that shares a shingle has all its earlier ones in its prefix. So those before
-    # it that no other prefix holds are in no text that shares it: they bound the overlap.
-    shared_before = F.row_number().over(W.partitionBy("doc_id").orderBy("place")) - 1
-    members = written(tokens.drop("plain").join(groups, "token").withColumn("most", F.col("n") - F.col("place") + shared_before)
-                      .where("doc_id != hub").drop("place"), "members")
-    enough = lambda most, *sizes: most * (100 + percent) >= percent * sum(sizes)
-    star = (members.withColumn("could", enough(F.least("most", "hub_n"), F.col("n"), F.col("hub_n")))
-            .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).agg(F.bool_and("could").alias("could"))
-            .where("could").select("a", "b"))
+    groups = (tokens.groupBy("token").agg(F.min_by("doc_id", "plain").alias("hub"), F.min_by("n", "plain").alias("hub_n"),
+                                          F.min_by("place", "plain").alias("hub_place"), F.count("*").alias("size")).where("size > 1"))
+    members = written(tokens.drop("plain").join(groups, "token").where("doc_id != hub"), "members")
+
+    # The first shingle that two linked texts share is early enough in both for what
+    # follows it to make up the overlap; later shared ones needn't be looked at again.
+    def early(n, place, other_n, other_place):
+        n, place, other_n, other_place = map(F.col, (n, place, other_n, other_place))
+        return F.least(n - place, other_n - other_place) * (100 + percent) >= percent * (n + other_n)
+
+    star = members.where(early("n", "place", "hub_n", "hub_place")).select(
+        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     links = _linked(star, texts, docs, words, percent)
 
     # Pairs without the hub, in groups where it left more than one component.
     parts = connected_components(links)
     apart = members.where("size > 2").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("part"))
+        "token", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("part"))
     mixed = apart.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     apart = written(apart.join(mixed, "token", "left_semi"), "apart")
-    a, b = (apart.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "most", "part"))) for s in "ab")
+    a, b = (apart.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "place", "part"))) for s in "ab")
     others = (a.join(b, "token").where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("part_a") != F.col("part_b"))
-                                      & enough(F.least("most_a", "most_b"), F.col("n_a"), F.col("n_b")))
+                                      & early("n_a", "place_a", "n_b", "place_b"))
               .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = links.union(_linked(others, texts, docs, words, percent))
 

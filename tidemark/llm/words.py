@@ -9,6 +9,7 @@ memory for its words only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -72,6 +73,13 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return data, offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what their words take."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _block_end(data: np.ndarray, offsets: np.ndarray, low: int, blank: np.ndarray) -> int:
     """End of the block from ``low``: no word crosses it."""
     high = low + _BLOCK
