@@ -15,6 +15,9 @@ from tidemark.llm.language_id import identify_languages, learn_profiles
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data
 from tidemark.llm.quality_rules import judge
+from tidemark.llm.suffix_dedup import repeated_passages
+from tidemark.llm.warc import read_archives, write_archives
+from tidemark.session import output_dir
 from tidemark.tables import read_table
 
 
@@ -62,3 +65,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     profiles = learn_profiles(docs.where(~held_out))
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that two or more documents hold."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as compressed WARC archives below the shared folder and list the
+    records that reading them back gives."""
+    path = output_dir(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).drop("payload", "url")
