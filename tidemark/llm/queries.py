@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_profiles
+from tidemark.llm.licenses import find_licenses
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data
 from tidemark.llm.quality_rules import judge
@@ -78,3 +79,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path).drop("payload", "url")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents: the line, the licence family and how sure it is."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
