@@ -54,21 +54,21 @@ def test_bad_prices_are_skipped_by_series_jobs(spark):
     assert [r.seq for r in out.orderBy("seq").collect()] == [1, 3, 5, 7]
 
 
-def _audit_row(log_seq, order_id, event, action="BUY", qty=100.0, price=50.0, symbol="AAA", account=1):
+def _audit_row(log_seq, order_id, event, action="BUY", qty=60.0, price=12.5, symbol="AAA", account=1):
     return (log_seq, order_id, account, event, at(log_seq), at(0), "zscore_reversion", symbol, action, qty, price,
             None)
 
 
 @pytest.mark.parametrize("events,position,cash", [
-    (["EXECUTE"], 100.0, 95_000.0),
-    (["EXECUTE", "UNDO"], None, 100_000.0),
-    (["EXECUTE", "UNDO", "EXECUTE"], 100.0, 95_000.0),
-    (["EXECUTE", "UNDO", "UNDO", "EXECUTE", "EXECUTE"], 100.0, 95_000.0),
+    (["EXECUTE"], 60.0, 19_250.0),
+    (["EXECUTE", "UNDO"], None, 20_000.0),
+    (["EXECUTE", "UNDO", "EXECUTE"], 60.0, 19_250.0),
+    (["EXECUTE", "UNDO", "UNDO", "EXECUTE", "EXECUTE"], 60.0, 19_250.0),
 ])
 def test_undo_and_redo(spark, events, position, cash):
     # Audit log rows made up for the test.
     audit = [_audit_row(i + 1, 7, e) for i, e in enumerate(events)]
-    accounts = [(1, "owner", "zscore_reversion", "{}", 100_000.0, at(0))]
+    accounts = [(1, "owner", "zscore_reversion", "{}", 20_000.0, at(0))]
     d = data_folder(spark, order_audit=audit, accounts=accounts)
     out = orders.order_audit_replay(spark, d).collect()
     if position is None:
@@ -151,17 +151,17 @@ def _doc(i, body):
 def test_portfolio_values_and_listing(spark):
     # A portfolio tree made up for the test, with an empty, a deep and an unparseable document.
     root = {"name": "Root", "owner": "o1",
-            "positions": [{"symbol": "AAPL", "quantity": 100, "price": 172.35},
-                          {"symbol": "MSFT", "quantity": 50, "price": 328.10}],
-            "sub_portfolios": [{"name": "Child", "positions": [{"symbol": "GOOG", "quantity": 20, "price": 430.50}]},
+            "positions": [{"symbol": "ZED", "quantity": 40, "price": 12.5},
+                          {"symbol": "YAM", "quantity": 8, "price": 31.25}],
+            "sub_portfolios": [{"name": "Child", "positions": [{"symbol": "XIO", "quantity": 30, "price": 4.2}]},
                                {"name": "Empty", "sub_portfolios": []},
                                {"name": "Deep", "sub_portfolios": [{"name": "Leaf", "positions": [
                                    {"symbol": "X", "quantity": 1, "price": None}]}]}]}
     docs = [_doc(1, root), _doc(2, "{not json"), _doc(3, {"name": "Lonely"})]
     d = data_folder(spark, portfolio_docs=docs)
     v = {(r.doc_id, tuple(r.path)): (r.own_value, r.total_value) for r in portfolios.portfolio_value(spark, d).collect()}
-    assert v[(1, ())] == pytest.approx((33_640.0, 42_250.0))
-    assert v[(1, (0,))] == pytest.approx((8_610.0, 8_610.0))
+    assert v[(1, ())] == pytest.approx((750.0, 876.0))
+    assert v[(1, (0,))] == pytest.approx((126.0, 126.0))
     assert v[(1, (1,))] == (0.0, 0.0)
     assert v[(1, (2, 0))] == (0.0, 0.0)
     assert v[(3, ())] == (0.0, 0.0)
@@ -179,14 +179,33 @@ def test_portfolio_values_and_listing(spark):
 def test_node_risk_arithmetic(spark):
     nodes = spark.createDataFrame([(1, [], "P"), (1, [0], "Empty")], "doc_id long, path array<int>, name string")
     held = spark.createDataFrame(
-        [(1, [], 0, "A", 17_235.0, 0.0024507231865, -0.736140), (1, [], 1, "B", 16_405.0, 0.0009002433932, -0.245216)],
+        [(1, [], 0, "A", 300.0, 0.02, -0.4), (1, [], 1, "B", 100.0, 0.06, -0.1)],
         "doc_id long, path array<int>, ordinal int, symbol string, value double, volatility double, drawdown double")
     got = {tuple(r.path): r for r in pf.direct_risk(nodes, held).collect()}
-    assert got[()].total_value == pytest.approx(33_640.0)
-    assert got[()].aggregate_volatility == pytest.approx(0.0016946107903, abs=1e-12)
-    assert got[()].max_drawdown == pytest.approx(-0.736140)
+    assert got[()].total_value == pytest.approx(400.0)
+    assert got[()].aggregate_volatility == pytest.approx(0.03, abs=1e-12)
+    assert got[()].max_drawdown == pytest.approx(-0.4)
     assert (got[(0,)].total_value, got[(0,)].aggregate_volatility, got[(0,)].max_drawdown) == (0.0, 0.0, 0.0)
     report = pf.nested_report(pf.direct_risk(nodes, held), held, 1).collect()
     doc = json.loads(report[0].report)
     assert doc["name"] == "P" and [c["name"] for c in doc["sub_portfolios"]] == ["Empty"]
     assert [p["symbol"] for p in doc["positions"]] == ["A", "B"]
+
+
+def test_ten_years_of_ticks_and_orders(spark):
+    years = [dt.datetime(2015 + k, 3, 2, 15, tzinfo=dt.timezone.utc) for k in range(10)]
+    rows = [("A", t, k + 1, 10.0 + k, 1.0, t) for k, t in enumerate(years)]
+    log = [(k + 1, k + 1, 1, "EXECUTE", t, t, "rsi", "A", "BUY", 2.0, 5.0, None) for k, t in enumerate(years)]
+    d = data_folder(spark, ticks=rows, order_audit=log)
+    assert by_seq(ticks.sma_partial(spark, d), "sma")[-1] == pytest.approx((17.0,))
+    assert max(r.position for r in orders.running_ledger(spark, d).collect()) == 20.0
+    assert orders.mark_as_of(spark, d).count() == 10
+
+
+def test_fractions_that_cancel_close_the_position(spark):
+    log = [_audit_row(1, 1, "EXECUTE", action="SELL", qty=0.1), _audit_row(2, 2, "EXECUTE", action="SELL", qty=0.2),
+           _audit_row(3, 3, "EXECUTE", qty=0.3, price=10.0)]
+    log = [(*r[:5], at(r[0]), *r[6:]) for r in log]
+    d = data_folder(spark, order_audit=log, accounts=[(1, "owner", "rsi", "{}", 0.0, at(0))])
+    assert orders.average_cost(spark, d).where("order_id = 3").first().avg_price == 0.0
+    assert orders.account_summary(spark, d).first().open_positions == 0

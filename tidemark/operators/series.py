@@ -50,7 +50,8 @@ def density_buckets(df: DataFrame, keys: Sequence[str], ts: str, *,
     )
     width_us = F.greatest(
         F.lit(min_seconds * 1_000_000),
-        F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_n")),
+        # In double: microseconds times rows overflow a long within months.
+        F.ceil((F.col("_t1") - F.col("_t0") + 1).cast("double") * F.lit(target_rows) / F.col("_n")),
     ).cast("long")
     stats = stats.select(*keys, F.col("_t0"), width_us.alias("_w"))
     if bounded_keys:

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import json_object
 
-#: Guard against runaway expansion; JSON trees cannot be cyclic, so reaching it means
-#: a document deeper than any portfolio structure the library is meant for.
-MAX_DEPTH = 256
-
 _VARIANT_ARRAY = "array<variant>"
 
 
@@ -47,13 +43,13 @@ def _node_columns(node: str = "node") -> list:
     ]
 
 
-def node_variants(docs: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def node_variants(docs: DataFrame) -> DataFrame:
     """Every node of every parsed document: ``(doc_id, path, node)`` with ``node`` the
     node's VARIANT. Children that are not JSON objects are not nodes."""
     level = docs.where(F.col("doc").isNotNull()).select(
         "doc_id", F.array().cast("array<int>").alias("path"), F.col("doc").alias("node"))
     levels = [level]
-    for _ in range(max_depth):
+    while True:
         child = level.select("doc_id", "path", F.posexplode(
             F.try_variant_get("node", "$.sub_portfolios", _VARIANT_ARRAY)).alias("_i", "_c"))
         child = child.where(F.try_variant_get("_c", "$", "map<string,variant>").isNotNull()).select(
@@ -62,8 +58,6 @@ def node_variants(docs: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
             break
         levels.append(child)
         level = child
-    else:
-        raise ValueError(f"portfolio trees deeper than {max_depth} levels")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
