@@ -25,13 +25,21 @@ RUN = 30
 WINDOW = 20
 
 
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` of every ``WINDOW`` neighbours, over stretches that double in length."""
+    size = 1
+    while size * 2 <= WINDOW:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[:size - WINDOW], values[WINDOW - size:]) if size < WINDOW else values
+
+
 def minimisers(hashes: np.ndarray) -> np.ndarray:
     """Places whose hash is the smallest of some ``WINDOW`` neighbours."""
     if len(hashes) < WINDOW:
         return np.zeros(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).min(axis=1)
     edge = np.zeros(WINDOW - 1, np.uint64)
-    return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(np.concatenate((edge, least, edge)), WINDOW).max(axis=1) == hashes)
+    return np.flatnonzero(_slide(np.concatenate((edge, _slide(hashes, np.minimum), edge)), np.maximum) == hashes)
 
 
 def _entries(batches):
