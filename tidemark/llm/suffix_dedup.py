@@ -13,8 +13,11 @@ many texts hold spread over many tasks.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,77 +49,82 @@ def _entries(batches):
     for batch in small_batches(batches):
         words = text_words(batch.column(1), fold_case=True)
         keys = ngrams(words.hashes, RUN)
-        for row, (low, high) in enumerate(zip(words.first[:-1], words.first[1:])):
-            own = keys[low:max(low, high - RUN + 1)]
-            places = minimisers(own)
-            if len(places):
-                yield pa.RecordBatch.from_arrays([pa.array(own[places].view(np.int64)), batch.column(0).slice(row, 1).take(pa.array(np.zeros(len(places), np.int64))), pa.array(places)],
-                                                 ["key", "doc_id", "place"])
+        found = [minimisers(keys[low:max(low, high - RUN + 1)]) for low, high in zip(words.first[:-1], words.first[1:])]
+        rows, places = np.repeat(np.arange(len(batch)), [len(x) for x in found]), np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[words.first[rows] + places].view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(places)],
+                                         ["key", "doc_id", "place"])
+
+
+def _list_rows(lists: pa.ListArray) -> np.ndarray:
+    """Row number of every item of a list column."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
 
 
 def _contexts(batches):
-    """Words around every entry: those before it backwards, and those after its run."""
+    """Words around every entry: ``WINDOW`` before it, backwards, and as many after its
+    run. A word takes four bytes, which are zero beyond the ends of the text."""
+    steps = np.arange(WINDOW)
+
+    def packed(words):
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(np.arange(len(words) + 1, dtype=np.int32) * np.int32(4 * WINDOW)), pa.py_buffer(words.tobytes())])
+
     for batch in small_batches(batches, 200):
         words = text_words(batch.column("text"), fold_case=True)
-        short = (words.hashes >> np.uint64(32)).astype(">u4")
-        rows = []
-        for doc, entries, low, high in zip(batch.column("doc_id").to_pylist(), batch.column("entries").to_pylist(), words.first[:-1], words.first[1:]):
-            own = short[low:high]
-            for e in entries:
-                at = e["place"]
-                rows.append((e["key"], doc, at, own[max(0, at - WINDOW):at][::-1].tobytes(), own[at + RUN:at + RUN + WINDOW].tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                             ["key", "doc_id", "place", "before", "after"])
+        short = np.append(np.maximum(words.hashes >> np.uint64(32), np.uint64(1)), np.uint64(0)).astype(">u4")
+        rows = _list_rows(batch.column("entries"))
+        keys, places = batch.column("entries").flatten().flatten()
+        low, high = words.first[rows, None], words.first[rows + 1, None]
+        at = low + places.to_numpy()[:, None]
+        before, after = (packed(short[np.where((x >= low) & (x < high), x, -1)]) for x in (at - 1 - steps, at + RUN + steps))
+        yield pa.RecordBatch.from_arrays([keys, batch.column("doc_id").take(pa.array(rows)), places, before, after], ["key", "doc_id", "place", "before", "after"])
 
 
-def _common(x: bytes, y: bytes) -> int:
-    """Number of words that two contexts share from their start."""
-    n = min(len(x), len(y)) // 4
-    differ = np.flatnonzero(np.frombuffer(x, np.uint32, n) != np.frombuffer(y, np.uint32, n))
-    return int(differ[0]) if len(differ) else n
+def _common(column: pa.Array, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Number of words that the contexts in rows ``x`` and ``y`` share from their start."""
+    start = np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    words = np.frombuffer(column.buffers()[2], np.uint32, len(column) * WINDOW, start).reshape(-1, WINDOW)
+    same = (words[x] == words[y]) & (words[x] != 0)
+    return np.where(same.all(axis=1), WINDOW, same.argmin(axis=1))
 
 
 def _matches(batches):
-    """How far the match of each sorted entry with its neighbours from other texts goes.
-    Entries of one text stand together where they sort alike; all of them are compared
-    with the entry before and the entry after them."""
-    key, before, own = None, None, []
-
-    def match(x, y):
-        left, right = _common(x[2], y[2]), _common(x[3], y[3])
-        return [(e[0], e[1] - left, e[1] + RUN + right) for e in (x, y)]
-
-    for batch in small_batches(batches, 5000):
-        rows = []
-        for new, *entry in zip(*(c.to_pylist() for c in batch.columns)):
-            rows.append((entry[0], entry[1], entry[1] + RUN))
-            if new != key:
-                key, before, own = new, None, []
-            elif entry[0] != own[0][0]:
-                for other in own:
-                    rows += match(other, entry)
-                before, own = own[-1], []
-            elif before:
-                rows += match(before, entry)
-            own.append(entry)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] if rows else [pa.array([], pa.int64())] * 3, ["doc_id", "first_word", "end_word"])
+    """How far the match of each sorted entry with others goes. Neighbouring entries of
+    one text are a run; all of them are compared with the entry before the run and the one
+    after it. The last run of a batch waits for the next batch."""
+    held, done = [], 0
+    for batch in chain(batches, (None,)):
+        rows = [b for b in (*held, batch) if b]
+        if not rows:
+            continue
+        columns = pa.concat_batches(rows).columns
+        key, doc, place = (c.to_numpy() for c in columns[:3])
+        first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]), [True])))
+        run = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        end = len(key) if batch is None else first[-2]
+        own = np.arange(done, end)
+        left, right = np.zeros((2, len(own)), np.int64)
+        for other in (first[run[own]] - 1, first[run[own] + 1]):
+            there = np.flatnonzero((other >= 0) & (other < len(key)))
+            there = there[key[other[there]] == key[own[there]]]
+            for side, column in ((left, columns[3]), (right, columns[4])):
+                side[there] = np.maximum(side[there], _common(column, own[there], other[there]))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[own], place[own] - left, place[own] + RUN + right)], ["doc_id", "first_word", "end_word"])
+        done = min(end, 1)
+        held = [pa.RecordBatch.from_arrays([c.slice(end - done) for c in columns], rows[0].schema.names)]
 
 
 def _joined(batches, least: int):
-    """Union of each text's matches where one of them is long enough."""
+    """Union of each text's matches where it is long enough."""
     for batch in batches:
-        rows = []
-        for doc, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            low = high = -1
-            for s in sorted((s["first_word"], s["end_word"]) for s in spans):
-                if s[0] > high:
-                    rows.append((doc, low, high))
-                    low, high = s
-                high = max(high, s[1])
-            rows.append((doc, low, high))
-        rows = [r for r in rows if r[2] - r[1] >= least]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ([], [], []))], ["doc_id", "first_word", "end_word"])
+        rows = _list_rows(batch.column("spans")) << 40
+        low, high = (rows + x.to_numpy() for x in batch.column("spans").flatten().flatten())
+        order = np.argsort(low)
+        low, high = low[order], np.maximum.accumulate(high[order])
+        apart = np.flatnonzero(low[1:] > high[:-1])
+        low, high = low[np.append(0, apart + 1)], high[np.append(apart, len(high) - 1)]
+        low, high = low[high - low >= least], high[high - low >= least]
+        word = (1 << 40) - 1
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(low >> 40)), pa.array(low & word), pa.array(high & word)], ["doc_id", "first_word", "end_word"])
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -136,5 +144,5 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     for order in (("key", "after", "before", "doc_id", "place"), ("key", "before", "after", "doc_id", "place")):
         found = contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches, "doc_id long, first_word long, end_word long")
         spans = found if spans is None else spans.union(found)
-    return (spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
+    return (spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
             .mapInArrow(lambda batches: _joined(batches, least), "doc_id long, first_word long, end_word long"))

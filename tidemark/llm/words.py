@@ -123,14 +123,17 @@ def text_words(column: pa.Array | pa.ChunkedArray, fold_case: bool = False, blan
 
 
 def ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` words, by its first word."""
-    count = len(hashes) - size + 1
-    if count <= 0:
+    """Hash of every run of ``size`` words, by its first word. Runs double in length, and
+    grow by one word where the binary digits of ``size`` ask for it."""
+    if len(hashes) < size:
         return np.zeros(0, np.uint64)
-    total = hashes[:count].copy()
-    for k in range(1, size):
-        total *= _STEP
-        total += hashes[k:count + k]
+    total, done = hashes, 1
+    for digit in f"{size:b}"[1:]:
+        total = total[:-done] * np.uint64(pow(int(_STEP), done, 2**64)) + total[done:]
+        done *= 2
+        if digit == "1":
+            total = total[:-1] * _STEP + hashes[done:]
+            done += 1
     return mix(total, size)
 
 
