@@ -3,6 +3,7 @@ same rules applied in one pass, across a restart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -127,6 +128,23 @@ def test_stream_signals_equal_loop_across_restart(spark):
     assert got == want
 
 
+def test_late_file_is_kept_and_a_failing_sink_stops_alone(spark):
+    folder = tempfile.mkdtemp(prefix="tidemark-late-")
+    on_time, late = tick_rows("A", _walk(30, 7), 1), tick_rows("A", _walk(5, 8), 100)
+    late = [(*r[:5], r[5] - dt.timedelta(hours=5)) for r in late]
+    for rows in (on_time, late + on_time[:3]):
+        spark.createDataFrame(rows, feed.TICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        feed.ingest_ticks(feed.read_tick_stream(spark, f"{folder}/feed", 1), f"{folder}/ticks", f"{folder}/ckpt").awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(f"{folder}/ticks").collect()) == [*range(1, 31), *range(100, 105)]
+
+    with open(f"{folder}/file", "w"):
+        pass  # a file, so nothing can be written below it
+    sinks = feed.start_signal_sinks(spark, f"{folder}/feed", f"{folder}/log", f"{folder}/file/alerts", f"{folder}/sinks")
+    ended = feed.await_all(sinks)
+    assert ended["log"] is None and ended["alerts"] is not None
+    assert spark.read.parquet(f"{folder}/log").count() > 0
+
+
 def _fills_loop(rows, cash0, fee, qty):
     """One pass in (date, ticker) order, the definition of shared-cash next-bar fills."""
     import math
