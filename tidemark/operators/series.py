@@ -199,9 +199,9 @@ def tick_series(ticks: DataFrame, *, valid_only: bool = True,
 
     One full-width shuffle: rows are clustered by ``(symbol, time bucket)``, where
     replays (exact copies, so same symbol and time) meet and are dropped next to each
-    other in ``(ts, seq)`` order, and each bucket is numbered and summed locally. Bucket
-    widths and the per-bucket totals (the offsets) come from narrow aggregations with
-    map-side combining."""
+    other in ``(ts, seq)`` order, and each bucket is numbered and summed locally. The
+    offsets come from the last tick of every bucket, bucket widths from a narrow
+    aggregation with map-side combining."""
     spark = ticks.sparkSession
     bucket_rows, _ = _settings(spark)
     sums = dict(sums or {})
@@ -222,18 +222,14 @@ def tick_series(ticks: DataFrame, *, valid_only: bool = True,
                      *[F.sum(f"_in_{n}").over(upto).alias(f"_ls_{n}") for n in sums],
                      *[F.max(f"_in_{n}").over(upto).alias(f"_lx_{n}") for n in maxes],
                      *[F.lag(f"_in_{n}").over(w).alias(f"_lp_{n}") for n in previous]))
-    if sums:
-        once = t.groupBy(*part, "seq").agg(*[F.first(f"_in_{n}").alias(f"_in_{n}") for n in sums])
-        per_bucket = once.groupBy(*part).agg(F.count(F.lit(1)).alias("_bc"),
-                                             *[F.sum(f"_in_{n}").alias(f"_bs_{n}") for n in sums])
-    else:
-        per_bucket = t.groupBy(*part).agg(F.count_distinct("seq").alias("_bc"))
-    if maxes or previous:
-        # A replay repeats a value, so maxima and last values need no de-duplication.
-        last = F.struct("ts", "seq")
-        per_bucket = per_bucket.join(
-            t.groupBy(*part).agg(*[F.max(f"_in_{n}").alias(f"_bx_{n}") for n in maxes],
-                                 *[F.max_by(f"_in_{n}", last).alias(f"_bl_{n}") for n in previous]), part)
+    # A bucket's totals are the running values of its last tick. Taking that tick whole
+    # keeps both uses of `local` on the same columns, so they share one shuffle.
+    tick = [c for c in local.columns if c not in part and c != "_dup"]
+    per_bucket = local.groupBy(*part).agg(F.max_by(F.struct(*tick), "_lc").alias("_end")).select(
+        *part, F.col("_end._lc").alias("_bc"),
+        *[F.col(f"_end._ls_{n}").alias(f"_bs_{n}") for n in sums],
+        *[F.col(f"_end._lx_{n}").alias(f"_bx_{n}") for n in maxes],
+        *[F.col(f"_end._in_{n}").alias(f"_bl_{n}") for n in previous])
     wb = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(UNBOUNDED, -1)
     offsets = per_bucket.select(*part, F.coalesce(F.sum("_bc").over(wb), F.lit(0)).alias("_oc"),
                                 *[F.sum(f"_bs_{n}").over(wb).alias(f"_os_{n}") for n in sums],
