@@ -8,9 +8,7 @@ distinct returns rather than by the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div
@@ -34,15 +32,18 @@ def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: s
     ``q * (n - 1)``, as ``percentile`` and ``quantile_cont`` define it.
 
     A plain ``percentile`` aggregate keeps every distinct value of a key in one task,
-    which a busy key cannot afford. Here the values are range-partitioned by
+    which a busy key cannot afford. Here equal values are counted first, so one that makes
+    up most of a key is a single row. The distinct values are range-partitioned by
     ``(keys, v)`` - a busy key spreads over many partitions - and checkpointed with
     their partition number, so both uses below see the same partitions. The count per
-    (partition, key) gives each partition's rank offset within its key; rows are
-    numbered inside their partition, and only the two wanted ranks per key are kept."""
+    (partition, key) gives each partition's rank offset within its key; running counts
+    inside a partition give the ranks of a value, and only the values at the two wanted
+    ranks per key are kept."""
     d = values.where(F.col(v).isNotNull() & ~F.isnan(v)).select(*keys, F.col(v).cast("double").alias("_v"))
+    d = d.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = d.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
-    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    counts = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_c"))
     wk = Window.partitionBy(*keys).orderBy("_pid")
     offsets = counts.select(
         "_pid", *keys, "_c",
@@ -53,12 +54,12 @@ def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: s
                              (pos - F.floor(pos)).alias("_frac"), "_c")
     # Only partitions that hold a wanted rank are numbered.
     offsets = offsets.where((F.col("_lo") < F.col("_off") + F.col("_c")) & (F.col("_hi") >= F.col("_off")))
-    wl = Window.partitionBy("_pid", *keys).orderBy("_v")
-    local = ranged.join(offsets, ["_pid", *keys]).withColumn("_rank", F.col("_off") + F.row_number().over(wl) - 1)
-    picked = local.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    out = picked.groupBy(*keys).agg(
-        F.max_by("_v", F.when(F.col("_rank") == F.col("_lo"), F.lit(1))).alias("_vlo"),
-        F.max_by("_v", F.when(F.col("_rank") == F.col("_hi"), F.lit(1))).alias("_vhi"),
+    wl = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.join(offsets, ["_pid", *keys]).withColumn("_end", F.col("_off") + F.sum("_w").over(wl))
+    at_lo, at_hi = ((F.col(r) < F.col("_end")) & (F.col(r) >= F.col("_end") - F.col("_w")) for r in ("_lo", "_hi"))
+    out = local.where(at_lo | at_hi).groupBy(*keys).agg(
+        F.max_by("_v", F.when(at_lo, F.lit(1))).alias("_vlo"),
+        F.max_by("_v", F.when(at_hi, F.lit(1))).alias("_vhi"),
         F.first("_frac").alias("_frac"))
     return out.select(*keys, (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias(name))
 
@@ -134,26 +135,3 @@ def beta(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("pairs"),
         safe_div(F.covar_samp("r", "r_bench"), F.var_samp("r_bench")).alias("beta"))
-
-
-def compounded_curve_metrics(df: DataFrame, keys: list[str], order: list[str], r: str) -> DataFrame:
-    """For short, bounded series (one per ticker or account run): running value
-    v = product(1 + r) and the drawdown (peak - v)/peak. Adds ``v`` and ``dd``."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    v = F.product(F.lit(1.0) + F.col(r)).over(w)
-    d = df.withColumn("v", v)
-    peak = F.max("v").over(w)
-    return d.withColumn("dd", safe_div(peak - F.col("v"), peak))
-
-
-def summary_aggs(r: str = "r", extra: Mapping[str, Column] | None = None) -> list[Column]:
-    """total_return, sharpe (mean / sample deviation, not annualised), max_drawdown
-    from ``v`` and ``dd`` columns of :func:`compounded_curve_metrics`."""
-    aggs = [
-        (F.max_by("v", "_ord") - F.lit(1.0)).alias("total_return"),
-        safe_div(F.avg(r), F.stddev_samp(r)).alias("sharpe"),
-        F.coalesce(F.max("dd"), F.lit(0.0)).alias("max_drawdown"),
-    ]
-    for name, c in (extra or {}).items():
-        aggs.append(c.alias(name))
-    return aggs

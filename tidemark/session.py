@@ -74,8 +74,3 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def conf_int(spark: SparkSession, key: str, default: int) -> int:
-    """Integer session setting with a default."""
-    return int(spark.conf.get(key, str(default)))
