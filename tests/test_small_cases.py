@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, data_folder, tick_rows
 from tidemark.operators import portfolio as pf
+from tidemark.operators import risk
 from tidemark.plans import ingest, orders, portfolios, ticks
 
 
@@ -202,6 +203,20 @@ def test_ten_years_of_ticks_and_orders(spark):
     assert orders.mark_as_of(spark, d).count() == 10
 
 
+def test_prices_below_a_cent(spark):
+    d = data_folder(spark, ticks=tick_rows("AAA", [100.001, 100.004, 100.001]))
+    assert by_seq(ticks.mean_reversion_signal(spark, d, decimals=3), "signal") == [(0,), (-1,), (1,)]
+    with pytest.raises(Exception, match="more than 2 decimals"):
+        ticks.mean_reversion_signal(spark, d).collect()
+
+
+def test_quantile_of_a_value_that_fills_most_of_a_key(spark):
+    # 90 zeros, -10 to -1: rank 0.05 * 99 = 4.95 lies between -6 and -5.
+    values = spark.createDataFrame([("A", 0.0)] * 90 + [("A", -float(k)) for k in range(1, 11)] + [("B", 2.0)], "symbol string, ret double")
+    got = {r.symbol: r["var"] for r in risk.exact_quantile(values, ["symbol"], "ret", 0.05).collect()}
+    assert got == {"A": pytest.approx(-5.05), "B": 2.0}
+
+
 def test_fractions_that_cancel_close_the_position(spark):
     log = [_audit_row(1, 1, "EXECUTE", action="SELL", qty=0.1), _audit_row(2, 2, "EXECUTE", action="SELL", qty=0.2),
            _audit_row(3, 3, "EXECUTE", qty=0.3, price=10.0)]

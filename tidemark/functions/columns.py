@@ -31,8 +31,12 @@ def units(c: str | Column, scale: int) -> Column:
     """A price with ``scale`` decimals as an exact integer count of its smallest unit.
 
     Signal rules compare prices with means and deviations; doing that in integers
-    avoids last-bit differences flipping a comparison that is an exact tie."""
-    return F.round(col(c) * F.lit(10 ** scale)).cast("long")
+    avoids last-bit differences flipping a comparison that is an exact tie. A price with
+    more decimals stops the job: rounding it could turn a signal."""
+    scaled = col(c) * F.lit(10 ** scale)
+    fits = F.abs(scaled - F.round(scaled)) < 1e-3
+    error = F.raise_error(F.format_string(f"price %s has more than {scale} decimals", col(c)))
+    return F.when(~fits, error).otherwise(F.round(scaled)).cast("long")
 
 
 def safe_div(a: str | Column, b: str | Column) -> Column:
@@ -50,12 +54,6 @@ def fixed(c: str | Column, digits: int) -> Column:
     return F.format_string(f"%.{digits}f", col(c))
 
 
-def signal_action(signal: str | Column) -> Column:
-    """BUY for +1, SELL for -1, NULL otherwise."""
-    s = col(signal)
-    return F.when(s > 0, F.lit("BUY")).when(s < 0, F.lit("SELL"))
-
-
 def utc_text(c: str | Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
     """A timestamp printed as UTC wall-clock time with pattern ``fmt``, whatever the
     session's time zone."""

@@ -18,13 +18,13 @@ from tidemark.operators import signals as sig
 from tidemark.operators.indicators import rolling_zscore
 from tidemark.operators.series import blocked
 
-PRICE_SCALE = 2  # tick prices carry cents
+PRICE_SCALE = 2  # decimals of a tick price, unless a job is told otherwise
 
 
 @dataclass(frozen=True)
 class Strategy:
     """A strategy: ``kind`` is one of mean_reversion, momentum, zscore_reversion,
-    channel_breakout, expanding_mean_reversion, windowed_mean_trend; ``qty`` is the
+    channel_breakout, windowed_mean_trend; ``qty`` is the
     size of every order it sends."""
 
     name: str
@@ -68,11 +68,12 @@ def momentum(window: int = 3, qty: float = 10.0, name: str = "momentum") -> Stra
 FEED_STRATEGIES = (zscore(5, 1.0, 10.0), breakout(3, 5.0))
 
 
-def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strategy]) -> DataFrame:
+def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strategy],
+                   decimals: int = PRICE_SCALE) -> DataFrame:
     """The tick series with one ``sig_<i>`` column per strategy (and ``z_<i>``,
     ``high_<i>``, ``low_<i>`` where the rule has them) computed in one blocked pass."""
     halo = max([s.halo for s in strategies] + [0])
-    b = blocked(series.withColumn("_p", units("price", PRICE_SCALE)), halo=halo)
+    b = blocked(series.withColumn("_p", units("price", decimals)), halo=halo)
     cols = []
     for i, s in enumerate(strategies):
         p = s.params

@@ -57,9 +57,9 @@ def buy_and_hold_signal(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", "trade_date", F.lit(1).alias("signal"), "close")
 
 
-def buy_and_hold(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0) -> DataFrame:
+def _held_from_start(spark: SparkSession, data_dir: str, cash: float) -> DataFrame:
     """Equal split of ``cash`` over all tickers, whole shares bought on the first date
-    without fee; value of the holdings and the cash left, per date."""
+    without fee: the cash left and the value of the holdings, per date."""
     p = panel(_closes(spark, data_dir))
     first = p.agg(F.min("trade_date").alias("_d0"), F.count_distinct("ticker").alias("_n"))
     alloc = p.join(F.broadcast(first), F.col("trade_date") == F.col("_d0")).where(F.col("close").isNotNull())
@@ -70,8 +70,14 @@ def buy_and_hold(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0)
     value = held.groupBy("trade_date").agg(F.sum(F.col("shares") * F.coalesce("close", F.lit(0.0))).alias("_v"))
     dates = p.select("trade_date").distinct()
     out = dates.join(value, "trade_date", "left").crossJoin(F.broadcast(left))
-    v = F.col("_cash") + F.coalesce("_v", F.lit(0.0))
-    return out.select("trade_date", v.alias("value"), (v - F.lit(cash)).alias("cum_pnl"))
+    return out.select("trade_date", F.col("_cash").alias("cash"), F.coalesce("_v", F.lit(0.0)).alias("value"))
+
+
+def buy_and_hold(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0) -> DataFrame:
+    """Equal split of ``cash`` over all tickers, bought on the first date and held: value
+    of the holdings with the cash left, per date."""
+    total = F.col("cash") + F.col("value")
+    return _held_from_start(spark, data_dir, cash).select("trade_date", total.alias("value"), (total - F.lit(cash)).alias("cum_pnl"))
 
 
 # ------------------------------------------------------------------ indicators
@@ -330,7 +336,8 @@ def panel_strategy_comparison(spark: SparkSession, data_dir: str, cash: float =
         rows = rows.unionByName(r)
     # The signal rows feed several branches of the fill logic; they are written once.
     fills = shared_cash_fills(materialize(rows), initial_cash=cash, fee=fee).withColumnRenamed("account", "strategy")
-    bh = buy_and_hold(spark, data_dir, cash)
-    bh_rows = bh.select(F.lit("buy_and_hold").alias("strategy"), "trade_date", F.lit(None).cast("double").alias("cash"),
-                        F.lit(None).cast("double").alias("value"), F.col("value").alias("total"), "cum_pnl")
+    total = F.col("cash") + F.col("value")
+    bh_rows = _held_from_start(spark, data_dir, cash).select(
+        F.lit("buy_and_hold").alias("strategy"), "trade_date", "cash", "value", total.alias("total"),
+        (total - F.lit(cash)).alias("cum_pnl"))
     return fills.unionByName(bh_rows)

@@ -98,7 +98,7 @@ def sma_partial(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, mean of all prices so far, current included."""
-    s = _running_sums(spark, data_dir)
+    s = tick_series(read_table(spark, data_dir, "ticks"), sums={"_sum_p": F.col("price")})
     return s.select(*SERIES_COLS, (F.col("_sum_p") / F.col("rn")).alias("mean"))
 
 
@@ -108,9 +108,9 @@ def rolling_std(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_std(b, n).alias("std")))
 
 
-def rolling_zscore(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def rolling_zscore(spark: SparkSession, data_dir: str, n: int = 20, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, (price - mean) / population deviation over the last ``n`` prices."""
-    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", strat.PRICE_SCALE)), halo=n - 1)
+    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
     return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z")))
 
 
@@ -162,17 +162,17 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ signals
-def _running_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series with price units ``_u`` and running sums of price (``_sum_p``) and of price
-    units (``_sum_u``), computed in the series' own pass."""
-    u = units("price", strat.PRICE_SCALE)
-    s = tick_series(read_table(spark, data_dir, "ticks"), sums={"_sum_p": F.col("price"), "_sum_u": u})
+def _running_sums(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
+    """Series with price units ``_u`` and their running sums ``_sum_u``, computed in the
+    series' own pass."""
+    u = units("price", decimals)
+    s = tick_series(read_table(spark, data_dir, "ticks"), sums={"_sum_u": u})
     return s.withColumn("_u", u)
 
 
-def mean_reversion_signal(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def mean_reversion_signal(spark: SparkSession, data_dir: str, n: int = 5, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy below and sell above the mean of the last up to ``n`` prices."""
-    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", strat.PRICE_SCALE)), halo=n - 1)
+    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
     return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.mean_reversion(b, n, "_p").alias("signal")))
 
 
@@ -183,29 +183,29 @@ def momentum_signal(spark: SparkSession, data_dir: str, window: int = 3) -> Data
     return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.momentum(b, window).alias("signal")))
 
 
-def expanding_mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def expanding_mean_reversion(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy below and sell above the mean of all prices so far."""
-    s = _running_sums(spark, data_dir)
+    s = _running_sums(spark, data_dir, decimals)
     return s.select(*SERIES_COLS, sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=True).alias("signal"))
 
 
-def expanding_mean_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def expanding_mean_trend(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy above and sell below the mean of all prices so far."""
-    s = _running_sums(spark, data_dir)
+    s = _running_sums(spark, data_dir, decimals)
     return s.select(*SERIES_COLS, sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=False).alias("signal"))
 
 
-def windowed_mean_trend(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def windowed_mean_trend(spark: SparkSession, data_dir: str, n: int = 20, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy above / sell below the true mean of the last ``n`` prices; nothing
     until the window fills."""
-    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", strat.PRICE_SCALE)), halo=n - 1)
+    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
     return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.windowed_mean_trend(b, n, "_p").alias("signal")))
 
 
-def zscore_reversion(spark: SparkSession, data_dir: str, n: int = 20, k: float = 2.0) -> DataFrame:
+def zscore_reversion(spark: SparkSession, data_dir: str, n: int = 20, k: float = 2.0, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy when the n-tick z-score is at most -k, sell when at least k,
     with a reason text."""
-    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", strat.PRICE_SCALE)), halo=n - 1)
+    b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
     d = b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z"),
                     sig.zscore_reversion(b, n, k, "_p").alias("signal"))
     d = d.withColumn("reason", sig.zscore_reason(F.col("signal"), F.col("z"), k))
@@ -225,7 +225,7 @@ def channel_breakout(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Signals of the expanding-mean and the ``n``-row-mean reversion rules on every
     tick, one row per non-zero signal, with the short 'BUY SYM at PRICE' message."""
-    s = _running_sums(spark, data_dir)
+    s = _running_sums(spark, data_dir, decimals)
     b = blocked(s, halo=n - 1)
     d = b.df.select(*SERIES_COLS, "_copy", "_blk",
                     sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=True).alias("expanding"),
