@@ -137,7 +137,8 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     text. Rows with a null ``doc_id`` are left out; repeated ids count as one text."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     entries = written(docs.mapInArrow(_entries, "key long, doc_id long, place long"), "entries")
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
+    # Written, so that the join below can split the entries of a key that very many texts hold.
+    shared = written(entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared")
     held = entries.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("entries"))
     contexts = written(docs.join(held, "doc_id").mapInArrow(_contexts, "key long, doc_id long, place long, before binary, after binary"), "suffixes")
     spans = None
