@@ -12,11 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import at, data_folder, tick_rows
+from tidemark.operators.broker import trade_supplied_signals
 from tidemark.operators.custom import TickRule, run_tick_rule
 from tidemark.operators.series import tick_series
+from tidemark.operators.strategies import Strategy, mean_reversion, momentum, signal_rows
 from tidemark.plans import custom, stores
 from tidemark.sources import files
 from tidemark.streaming import feed
+from tidemark.streaming.rules import LIVE_RULES
 
 
 def _walk(n, seed, start=100.0):
@@ -187,3 +190,27 @@ def test_shared_cash_fills_match_loop(spark, cash0):
     for d in want:
         assert got[d][0] == pytest.approx(want[d][0], abs=1e-6)
         assert got[d][1] == pytest.approx(want[d][1], abs=1e-6)
+
+
+def test_live_rules_equal_the_batch_rules(spark):
+    series = tick_series(spark.read.parquet(f"{data_folder(spark, ticks=tick_rows('A', _walk(80, 3)))}/ticks.parquet"))
+    for name, strategy in (("mean_reversion", mean_reversion()), ("momentum", momentum()),
+                           ("windowed_mean_trend", Strategy("trend", "windowed_mean_trend"))):
+        live = {(r.seq, r.action) for r in run_tick_rule(series, LIVE_RULES[name]).collect()}
+        batch = {(r.seq, "BUY" if r.signal > 0 else "SELL") for r in signal_rows(series, [strategy]).collect()}
+        assert live == batch and live
+
+
+def test_supplied_signals_trade_from_an_opening_position(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    prices = spark.createDataFrame([(t, day(n), float(p)) for t in "ABCD" for n, p in enumerate([10, 12, 11, 15], 1)],
+                                   "ticker string, trade_date date, close double")
+    given = {"A": [-3, 1, 1, 0], "B": [1, 1, 1, 9], "C": [-1, -1, -1, 0], "D": [1, 1, 1]}
+    signals = spark.createDataFrame([(t, day(n), float(s)) for t, own in given.items() for n, s in enumerate(own, 1)],
+                                    "ticker string, trade_date date, signal double")
+    got = {r.ticker: tuple(r)[1:] for r in trade_supplied_signals(prices, signals, cash=23.0, shares=2.0).collect()}
+    # A sells at 12, buys at 11 and 15. B spends all its cash by the second purchase. C has two shares to sell.
+    assert got["A"] == (True, 3.0, 9.0, 54.0, None, None)
+    assert got["B"] == (True, 4.0, 0.0, 60.0, "insufficient cash", day(4))
+    assert got["C"] == (True, 0.0, 46.0, 46.0, "insufficient shares", day(4))
+    assert got["D"] == (False, None, None, None, None, None)

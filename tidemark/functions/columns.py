@@ -54,6 +54,11 @@ def fixed(c: str | Column, digits: int) -> Column:
     return F.format_string(f"%.{digits}f", col(c))
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(col(c), F.current_timezone()))
+
+
 def utc_text(c: str | Column, fmt: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
     """A timestamp printed as UTC wall-clock time with pattern ``fmt``, whatever the
     session's time zone."""

@@ -34,6 +34,23 @@ def node_values(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
                       F.coalesce("total_value", F.lit(0.0)).alias("total_value"))
 
 
+def marked_values(nodes: DataFrame, holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per node over its subtree: ``book_value`` at the positions' own prices,
+    ``market_value`` at ``prices`` (symbol, last_price) where there is one, their difference
+    ``pnl`` and ``unpriced``, the positions without a market price. A missing quantity or
+    price counts as 0."""
+    at = lambda price: F.sum(F.coalesce("quantity", F.lit(0.0)) * F.coalesce(price, F.lit(0.0)))
+    own = holdings.join(prices, "symbol", "left").groupBy("doc_id", "path").agg(
+        at(F.col("price")).alias("book_value"), at(F.coalesce("last_price", "price")).alias("market_value"),
+        F.count_if(F.col("last_price").isNull()).alias("unpriced"))
+    sums = ("book_value", "market_value", "unpriced")
+    sub = own.withColumn("path", F.explode(prefixes("path"))).groupBy("doc_id", "path").agg(*(F.sum(c).alias(c) for c in sums))
+    book, market = (F.coalesce(c, F.lit(0.0)) for c in sums[:2])
+    return nodes.select("doc_id", "path", "name").join(sub, ["doc_id", "path"], "left").select(
+        "doc_id", "path", "name", book.alias("book_value"), market.alias("market_value"), (market - book).alias("pnl"),
+        F.coalesce("unpriced", F.lit(0)).cast("long").alias("unpriced"))
+
+
 def flatten(holdings: DataFrame) -> DataFrame:
     """Every holding repeated under each of its ancestors (its own node included):
     ``path`` is the ancestor, ``holder_path`` the node holding the position."""

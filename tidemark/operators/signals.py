@@ -7,6 +7,8 @@ fires exactly as the rule states.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,11 +63,8 @@ def zscore_reversion(b: Blocked, n: int, k: float, p_units: str) -> Column:
     if k <= 0:
         raise ValueError("k must be positive")
     num, disp, _ = window_moments(b, n, p_units)
-    k2 = k * k
-    if float(k2).is_integer():
-        far = num * num >= F.lit(int(k2)) * disp
-    else:
-        far = num.cast("double") * num.cast("double") >= F.lit(k2) * disp.cast("double")
+    above, below = Fraction(str(k)).as_integer_ratio()
+    far = F.lit(below**2) * num * num >= F.lit(above**2) * disp
     ready = (F.col(b.rn) >= n) & (disp > 0)
     return F.when(ready & far & (num < 0), F.lit(1)).when(ready & far & (num > 0), F.lit(-1)).otherwise(F.lit(0))
 

@@ -16,6 +16,7 @@ from tidemark.operators import orders as ords
 from tidemark.operators import risk
 from tidemark.operators import strategies as strat
 from tidemark.operators.compounding import running_product_peak
+from tidemark.operators.sweeps import sweep_zscore
 from tidemark.operators.series import Blocked, blocked, density_buckets, running_totals, tick_series
 from tidemark.session import materialize, output_dir
 from tidemark.tables import read_table
@@ -169,6 +170,22 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
                       "final_position", "final_cash", "total_return", "sharpe", "max_drawdown", "var_95", "es_95")
 
 
+def tick_backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order that mean reversion and momentum send in :func:`tick_backtest_report`."""
+    orders = strat.signal_rows(_series(spark, data_dir), [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)]).select(
+        "strategy", "symbol", "seq", F.when(F.col("qty") > 0, "BUY").otherwise("SELL").alias("action"),
+        F.abs("qty").alias("qty"), "price")
+    return orders.withColumn("status", F.when(ords.validation().isNull(), "FILLED").otherwise("INVALID"))
+
+
+def strategy_parameter_sweep(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (5, 10, 20, 50),
+                             thresholds: tuple[float, ...] = (1.0, 1.5, 2.0), qty: int = 10) -> DataFrame:
+    """Z-score reversion on every symbol under each window and threshold, each with its own
+    account of cash 0: trades, position, PnL at the last price, and ``best`` on the setting
+    that earned most (ties: the smaller window, then the smaller threshold)."""
+    return sweep_zscore(_series(spark, data_dir), windows, thresholds, qty)
+
+
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four tick strategies run independently per symbol (cash 0, 10 units per signal):
     trades, position, cash, value at the last price and PnL side by side."""

@@ -92,3 +92,28 @@ SELECT k.strategy, k.symbol, count(*) FILTER (WHERE signal <> 0) AS trades,
        avg(CASE WHEN r <= var_95 THEN r END) AS es_95
 FROM k JOIN q USING (strategy, symbol) GROUP BY k.strategy, k.symbol
 """
+
+TICK_BACKTEST_LEDGER_SQL = _FOUR + """
+SELECT strategy, symbol, seq, CASE WHEN signal > 0 THEN 'BUY' ELSE 'SELL' END AS action, 10.0 AS qty, price, 'FILLED' AS status
+FROM sig WHERE signal <> 0 AND strategy IN ('mean_reversion', 'momentum')
+"""
+
+STRATEGY_PARAMETER_SWEEP_SQL = TICK_SERIES + """
+, w AS (SELECT unnest([5, 10, 20, 50]) AS win), k AS (SELECT unnest([2, 3, 4]) AS k2),
+m AS (
+  SELECT a.symbol, w.win, a.rn, any_value(a.p) AS p, count(*) AS n, CAST(sum(b.p) AS HUGEINT) AS s, CAST(sum(b.p * b.p) AS HUGEINT) AS q
+  FROM s a CROSS JOIN w JOIN s b ON b.symbol = a.symbol AND b.rn BETWEEN a.rn - w.win + 1 AND a.rn GROUP BY ALL
+), g AS (
+  SELECT symbol, win, k2, rn, p,
+         CASE WHEN n = win AND n * q > s * s AND 4 * (n * p - s) * (n * p - s) >= k2 * k2 * (n * q - s * s)
+              THEN CASE WHEN n * p < s THEN 1 ELSE -1 END ELSE 0 END AS sig
+  FROM m CROSS JOIN k
+), r AS (
+  SELECT symbol, win, k2, count(*) FILTER (WHERE sig <> 0) AS trades, sum(sig) * 10 AS position,
+         10 * (sum(sig) * arg_max(p, rn) - sum(sig * p)) AS cents
+  FROM g GROUP BY ALL
+)
+SELECT symbol, win AS window, k2 / 2 AS k, trades, CAST(position AS DOUBLE) AS position, cents / 100 AS pnl,
+       row_number() OVER (PARTITION BY symbol ORDER BY cents DESC, win, k2) = 1 AS best
+FROM r
+"""

@@ -2,18 +2,20 @@
 distribution reports and the panel backtests.
 
 A ticker's daily series is bounded by the store's fixed calendar, so per-ticker windows
-and grouped pandas passes (exponential means, strict-broker replay) are safe; the work
+and grouped pandas passes (exponential means) are safe; the work
 spreads over tickers.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div, units
 from tidemark.operators import indicators as ind
+from tidemark.operators.broker import trade_next_bar, trade_supplied_signals
 from tidemark.operators.fills import shared_cash_fills
 from tidemark.operators.series import daily_series, daily_window, panel
 from tidemark.session import materialize
@@ -265,44 +267,32 @@ def return_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> Data
 
 
 # ------------------------------------------------------------------ backtests
-def _strict_broker(cash0: float, qty: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
-        if len(pdf) < 2:
-            return pd.DataFrame(columns=["ticker", "position", "cash", "equity", "breach", "breach_date"])
-        cash, pos = cash0, 0.0
-        breach, breach_date = None, None
-        last = pdf["close"].iloc[0]
-        for i in range(1, len(pdf)):
-            s = pdf["trade_signal"].iloc[i]
-            p = pdf["close"].iloc[i]
-            last = p
-            if s > 0:
-                if qty * p > cash:
-                    breach, breach_date = "insufficient cash", pdf["trade_date"].iloc[i]
-                    break
-                cash -= qty * p
-                pos += qty
-            elif s < 0:
-                if qty > pos:
-                    breach, breach_date = "insufficient shares", pdf["trade_date"].iloc[i]
-                    break
-                cash += qty * p
-                pos -= qty
-        return pd.DataFrame({"ticker": [pdf["ticker"].iloc[0]], "position": [pos], "cash": [cash],
-                             "equity": [cash + pos * last], "breach": [breach], "breach_date": [breach_date]})
-    return run
-
-
 def backtest_next_bar(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0, qty: float = 1.0) -> DataFrame:
     """Per ticker, trade ``qty`` on the previous day's volatility-breakout signal under a
-    strict broker (no short sales, no negative cash); a breach stops the ticker.
-    Each ticker is one account; its series is bounded by the calendar."""
+    strict broker (no short sales, no negative cash); a breach stops the ticker."""
     s = _series(spark, data_dir).where(F.col("close").isNotNull())
-    b = breakout_frame(s).select("ticker", "trade_date", "close", "trade_signal")
-    return b.groupBy("ticker").applyInPandas(
-        _strict_broker(cash, qty),
-        schema="ticker string, position double, cash double, equity double, breach string, breach_date date")
+    return trade_next_bar(breakout_frame(s), cash, qty=qty)
+
+
+def falling_close_signals(prices: DataFrame) -> DataFrame:
+    """Example of signals from outside: the previous close less the close, so a fall buys.
+    Tickers that were listed after the first date lack the signal of their last row."""
+    w = daily_window()
+    first = prices.agg(F.min("trade_date").alias("_d0"))
+    s = prices.select("ticker", "trade_date", F.coalesce(F.lag("close").over(w) - F.col("close"), F.lit(0.0)).alias("signal"),
+                      F.min("trade_date").over(Window.partitionBy("ticker")).alias("_from"), F.lead("trade_date").over(w).alias("_next"))
+    late = s.crossJoin(F.broadcast(first)).where((F.col("_from") == F.col("_d0")) | F.col("_next").isNotNull())
+    return late.select("ticker", "trade_date", "signal")
+
+
+def backtest_supplied_signals(spark: SparkSession, data_dir: str,
+                              signals: Callable[[DataFrame], DataFrame] = falling_close_signals,
+                              cash: float = 1_000.0, shares: float = 30.0) -> DataFrame:
+    """Trade one share on signals from outside at the next close, from an opening position.
+    ``signals`` gives (ticker, trade_date, signal) for the valid closes, from a table or a
+    calculation. Tickers whose signals don't match their prices date by date don't trade."""
+    prices = _series(spark, data_dir).where(F.col("close").isNotNull()).select("ticker", "trade_date", "close")
+    return trade_supplied_signals(prices, signals(prices), cash, shares)
 
 
 def constrained_fills(spark: SparkSession, data_dir: str) -> DataFrame:

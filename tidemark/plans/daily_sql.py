@@ -261,3 +261,29 @@ SELECT ticker, arg_max(pos, rn) AS position, arg_max(cash, rn) AS cash,
 FROM k WHERE ticker IN (SELECT ticker FROM s GROUP BY ticker HAVING count(*) >= 2)
 GROUP BY ticker
 """
+
+BACKTEST_SUPPLIED_SIGNALS_SQL = """
+WITH RECURSIVE d AS (
+  SELECT DISTINCT ON (ticker, trade_date) ticker, trade_date, close FROM daily_closes
+  WHERE close IS NOT NULL AND isfinite(close) AND close > 0
+), s AS (
+  SELECT *, row_number() OVER w AS rn, lag(close) OVER w AS prev, lag(close, 2) OVER w AS prev2
+  FROM d WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+), f AS (
+  SELECT ticker, min(trade_date) = (SELECT min(trade_date) FROM d) AS aligned FROM d GROUP BY ticker HAVING count(*) >= 2
+), k(ticker, rn, cash, pos, last, breach, breach_date) AS (
+  SELECT ticker, rn, 1000.0::DOUBLE, 30.0::DOUBLE, close, NULL::VARCHAR, NULL::DATE FROM s JOIN f USING (ticker) WHERE rn = 1 AND aligned
+  UNION ALL
+  SELECT ticker, rn, CASE WHEN bad IS NULL THEN cash - act * close ELSE cash END, CASE WHEN bad IS NULL THEN pos + act ELSE pos END,
+         close, bad, CASE WHEN bad IS NOT NULL THEN trade_date END
+  FROM (
+    SELECT *, CASE WHEN act > 0 AND close > cash + 1e-7 THEN 'insufficient cash' WHEN act < 0 AND pos < 1 THEN 'insufficient shares' END AS bad
+    FROM (SELECT s.*, k.cash, k.pos, CAST(sign(coalesce(prev2 - prev, 0)) AS INTEGER) AS act
+          FROM k JOIN s ON s.ticker = k.ticker AND s.rn = k.rn + 1 WHERE k.breach IS NULL)
+  )
+), e AS (
+  SELECT ticker, arg_max(pos, rn) AS position, arg_max(cash, rn) AS cash, arg_max(cash + pos * last, rn) AS equity,
+         max(breach) AS breach, max(breach_date) AS breach_date FROM k GROUP BY ticker
+)
+SELECT f.ticker, aligned, position, cash, equity, breach, breach_date FROM f LEFT JOIN e ON e.ticker = f.ticker
+"""

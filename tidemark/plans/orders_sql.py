@@ -139,3 +139,30 @@ WITH o AS (
 )
 SELECT order_id, symbol, mark_price, mark_ts FROM m WHERE kind = 1
 """
+
+_COSTS = AVERAGE_COST_SQL[:AVERAGE_COST_SQL.rindex("SELECT order_id")]
+
+AVERAGE_COST_SHORT_COVER_SQL = _COSTS + """
+, b AS (
+  SELECT *, lag(q) OVER w AS position_before, lag(avg_price) OVER w AS avg_before, q > lag(q) OVER w AS bought
+  FROM rec WINDOW w AS (PARTITION BY account_id, symbol ORDER BY n)
+)
+SELECT order_id, account_id, position_before, avg_before, q AS position, avg_price FROM b
+WHERE bought AND position_before < -1e-9
+"""
+
+# Every account, day and symbol looks up its last order and the symbol's last tick.
+ACCOUNT_EQUITY_HISTORY_SQL = _COSTS + _TICKS + """
+, days AS (SELECT DISTINCT CAST(ts AS DATE) AS day FROM t),
+held AS (
+  SELECT k.account_id, k.symbol, day, arg_max(rec.q, k.n) AS q, arg_max(rec.avg_price, k.n) AS avg_price, sum(k.dq * k.price) AS spent
+  FROM days JOIN k ON CAST(k.ts AS DATE) <= day JOIN rec ON rec.order_id = k.order_id GROUP BY ALL
+), marks AS (SELECT symbol, day, arg_max(price, (ts, seq)) AS mark FROM days JOIN t ON CAST(ts AS DATE) <= day GROUP BY ALL),
+own AS (
+  SELECT account_id, held.day, sum(q * coalesce(mark, avg_price)) AS value, sum(spent) AS spent
+  FROM held LEFT JOIN marks ON marks.symbol = held.symbol AND marks.day = held.day GROUP BY ALL
+), grid AS (SELECT account_id, coalesce(initial_cash, 0) AS ic, day FROM accounts CROSS JOIN days)
+SELECT grid.account_id, grid.day, ic - coalesce(spent, 0) AS cash, coalesce(value, 0) AS value,
+       ic - coalesce(spent, 0) + coalesce(value, 0) AS equity, coalesce(value, 0) - coalesce(spent, 0) AS pnl
+FROM grid LEFT JOIN own ON own.account_id = grid.account_id AND own.day = grid.day
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import portfolio as pf
 from tidemark.operators import risk
+from tidemark.operators.bars import last_prices
 from tidemark.operators.series import tick_series
 from tidemark.session import materialize, output_dir
 from tidemark.sources import instruments as inst
@@ -72,6 +73,13 @@ def portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.node_values(src.nodes(variants), src.holdings(variants))
 
 
+def portfolio_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's subtree at the latest tick prices beside its value at the positions'
+    own prices."""
+    _, variants = _tree(spark, data_dir)
+    return pf.marked_values(src.nodes(variants), src.holdings(variants), last_prices(read_table(spark, data_dir, "ticks")))
+
+
 def flatten_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position under each node (the node itself included), with the path of the
     node that holds it."""

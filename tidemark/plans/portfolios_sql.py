@@ -104,3 +104,19 @@ CUSTOM_METRIC_SQL = INSTRUMENT_METRICS_SQL.replace(
 ).replace("SELECT i.symbol, i.type, i.price AS value, vol.volatility, bt.beta, dd.max_drawdown",
           "SELECT i.symbol, i.type, i.price AS value, vol.volatility, bt.beta, dd.max_drawdown, vol.worst_return,"
           " vol.up_share")
+
+PORTFOLIO_MARK_TO_MARKET_SQL = _NODES + """
+, lp AS (
+  SELECT symbol, arg_max(price, (ts, seq)) AS mark FROM ticks
+  WHERE price IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY symbol
+), v AS (
+  SELECT h.doc_id, h.path, coalesce(quantity, 0) * coalesce(price, 0) AS book,
+         coalesce(quantity, 0) * coalesce(mark, price, 0) AS market, mark IS NULL AS unpriced
+  FROM h LEFT JOIN lp ON lp.symbol = h.symbol
+)
+SELECT n.doc_id, n.path, n.node->>'name' AS name, coalesce(sum(book), 0) AS book_value,
+       coalesce(sum(market), 0) AS market_value, coalesce(sum(market), 0) - coalesce(sum(book), 0) AS pnl,
+       count(*) FILTER (WHERE unpriced) AS unpriced
+FROM n LEFT JOIN v ON v.doc_id = n.doc_id AND list_slice(v.path, 1, len(n.path)) = n.path
+GROUP BY n.doc_id, n.path, n.node->>'name'
+"""

@@ -8,7 +8,10 @@ of the job's result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tidemark.functions.columns import nan_to_null
+from tidemark.operators.bars import daily_bars
 from tidemark.operators.series import once_per_seq
 from tidemark.session import output_dir
 from tidemark.sources import files
@@ -42,3 +45,13 @@ def price_store_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     d = d.select(files.normalize_tickers("ticker").alias("ticker"), "trade_date", nan_to_null("close").alias("close"))
     files.write_price_store(d, f"{folder}/store")
     return files.read_partitioned_store(spark, f"{folder}/store")
+
+
+def daily_bars_from_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open, high, low, close and volume per symbol and day. The closes are also written as
+    a per-ticker store, which the daily strategies read."""
+    folder = output_dir(spark, "daily_bars", out_dir)
+    daily_bars(read_table(spark, data_dir, "ticks")).write.mode("overwrite").parquet(f"{folder}/bars")
+    bars = spark.read.parquet(f"{folder}/bars")
+    files.write_price_store(bars.select(F.col("symbol").alias("ticker"), "trade_date", "close"), f"{folder}/store")
+    return bars
