@@ -7,8 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_profiles
@@ -137,3 +139,58 @@ def test_transcripts(spark):
     got = format_turns(docs, learn_model(docs)).collect()
     want = {(k, n): (role, re.sub(r"^\w+: ", "", text)) for k, _, turns in rows for n, (role, text) in enumerate(turns)}
     assert {(r.conv_id, r.turn): (r.role, r.text) for r in got} == want
+
+
+#: Columns that the operators use inside, in an order unlike that of documents.
+CLASHING = "n long, text string, size long, doc_id long, lang string, source string, host string, n_chars long, words string, component long, rank int"
+
+
+def odd_documents(spark, rows=True) -> DataFrame:
+    """Repeated rows, missing ids, one id for two texts, and texts that are missing, blank,
+    in one long word, or long."""
+    long = " ".join(prose(20_000))
+    texts = [(1, long), (1, long), (2, "x" * 300_000), (3, None), (None, "no id, twice"), (None, "no id, twice"), (4, "one text"), (4, "another text"),
+             (5, "\x00\u2028 \U0001f600 \ufeff"), (6, " \n\t"), (7, "a\r\nb"), (None, None), (2**62, long + " more")]
+    return spark.createDataFrame([(None, t, 5, k, None if (k or 0) % 2 else "xx", None if k == 4 else "s", None, None, "w", 0, 1) for k, t in texts if rows], CLASHING)
+
+
+OPERATORS = {
+    "passages": repeated_passages, "licenses": find_licenses, "personal data": find_personal_data, "masking": mask_personal_data,
+    "mixing": lambda docs: mix_sources(docs, F.lit(1.0)), "quality": judge, "near-copies": jaccard_components,
+    "leaks": lambda docs: find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")),
+    "languages": lambda docs: identify_languages(docs, learn_profiles(docs)),
+}
+#: Operators that return a row for every row they are given.
+ROW_BY_ROW = {"personal data", "masking", "mixing", "quality", "near-copies", "languages"}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_odd_and_empty_tables(spark, name):
+    docs = odd_documents(spark)
+    found = OPERATORS[name](docs).collect()
+    if name in ROW_BY_ROW:
+        assert len(found) == docs.count()
+        assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in docs.select("doc_id").collect())
+    assert OPERATORS[name](odd_documents(spark, rows=False)).collect() == []
+
+
+@pytest.mark.parametrize("rows", [True, False])
+def test_stages_take_odd_and_empty_tables(spark, tmp_path, rows):
+    docs = odd_documents(spark, rows)
+    spark.createDataFrame([(1, "some words that no text holds at all")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns[:len(docs.columns)] == docs.columns, name
+        assert kept.count() <= docs.count(), name
+
+
+def test_odd_transcripts_and_pages(spark):
+    chats = spark.createDataFrame([(1, None, 0), (1, "User: hi", 0), (None, ":\n::\n", 0), (2, "x" * 100_000, 0)], "conv_id long, text string, turn int")
+    model = learn_model(spark.createDataFrame([], "turns array<struct<role:string,text:string>>"))
+    assert {r.conv_id for r in format_turns(chats, model).collect()} == {1, None, 2}
+    assert format_turns(chats.limit(0), model).count() == 0
+    pages = spark.createDataFrame([(1, None, "x" * 1_000_000, 0), (2, " a\r\nb", "\r\n\r\n", 0), (3, "", None, 0)], "page_id long, url string, html string, refers_to long")
+    for table_, count in ((pages, 3), (pages.limit(0), 0)):
+        path = output_dir(spark, "odd-archives")
+        write_archives(table_, path)
+        assert read_archives(spark, path).count() == count
