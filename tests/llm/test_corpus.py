@@ -73,6 +73,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert (got[0].first_word, got[0].end_word) == (50, 90)
 
 
+def test_edited_and_partial_copies_are_found_beside_whole_ones(spark):
+    item = prose(40)
+    edited = [w if k % 7 else "changed" for k, w in enumerate(item)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    for other in (edited, item[:20]):
+        texts = [" ".join(prose(50) + item), " ".join(other + prose(70)), " ".join(prose(300))]
+        assert {r.doc_id for r in find_leaks(table(spark, texts), items).collect()} == {0, 1}
+
+
 def test_personal_data(spark):
     # Addresses and numbers made up for the test.
     texts = ["Write to jo.doe@mail.example.org, or call +1 (200) 555-0100.", "host 10.20.30.40 card 4111 1111 1111 1111", "tel (200) 555-0100 today", "order 1234567890123456, 300.1.1.1, 2020-01-02", None, ""]

@@ -1,9 +1,9 @@
 """Benchmark items that leaked into training texts, also when edited.
 
-Rare runs of words seed the search: where a text and an item share one, the words around
-it are aligned with the item by Smith-Waterman, which allows for replaced, added and
-dropped words. Rare is meant within the item: its runs are ranked by how many texts hold
-them and the rarer half counts, so an item copied into very many texts keeps its seeds.
+Runs of words seed the search: where a text and an item share one, the words around it
+are aligned with the item by Smith-Waterman, which allows for replaced, added and dropped
+words. Every shared run counts, however many texts hold it: those of an edited copy are
+also in all whole copies.
 
 Texts are scanned once for the items' runs with a 2 MB table of bits; only texts that
 share a seed are read again for their words.
@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import written
@@ -121,18 +120,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFra
             hit = (table.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[hit])), pa.array(grams[hit].view(np.int64)), pa.array(places[hit])], ["doc_id", "seed", "at"])
 
-    found = written(docs.mapInArrow(scan, "doc_id long, seed long, at long")
-                    .join(runs.select("seed").distinct(), "seed", "left_semi"), "seeds")
-    held = found.groupBy("seed").agg(F.count("*").alias("n"))
-    rank = F.percent_rank().over(W.partitionBy("item_id").orderBy("n"))
-    rare = runs.join(held, "seed").withColumn("rank", rank).where("rank <= 0.5").drop("rank", "n")
+    found = docs.mapInArrow(scan, "doc_id long, seed long, at long").join(runs, "seed")
     lengths = items.mapInArrow(_whole_words, "item_id long, item_words binary").dropDuplicates(["item_id"]).withColumn("size", (F.length("item_words") / 8).cast("long"))
     lengths = written(lengths.where(F.col("size") >= SEED_WORDS), "item-words")
 
     # An item's seeds in one copy lie on about one diagonal; each stretch of diagonals as
     # long as the item makes one window.
     shift = F.col("at") - F.col("item_at")
-    windows = (found.join(rare, "seed").join(lengths.select("item_id", "size"), "item_id")
+    windows = (found.join(lengths.select("item_id", "size"), "item_id")
                .groupBy("doc_id", "item_id", "size", F.floor(shift / F.col("size")).alias("stretch"))
                .agg(F.min(shift).alias("low"), F.max(shift).alias("high"))
                .select("doc_id", F.struct("item_id", F.greatest(F.lit(0), F.col("low") - F.ceil(F.col("size") / 4)).cast("long").alias("low"),
