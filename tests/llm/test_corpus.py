@@ -128,6 +128,17 @@ def test_licenses(spark):
     assert {(r.doc_id, r.paragraph, r.license) for r in find_licenses(table(spark, texts)).collect()} == {(0, 1, "mit"), (1, 0, "apache")}
 
 
+def test_licenses_in_headings_tags_and_full_texts(spark):
+    stated = [
+        ("mit", "The MIT License (MIT)"), ("mit", "## License: MIT"), ("mit", "// SPDX-License-Identifier: MIT"), ("bsd", "BSD 3-Clause License"), ("apache", "# SPDX-License-Identifier: Apache-2.0"),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this"), ("mit", "software and associated documentation files, to deal in the Software without"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are"), ("gpl", "You may use the code under the GNU GPL v3."), ("cc", "All pictures are CC BY-SA 4.0 licensed."),
+        (None, "SPDX-License-Identifier: Zlib"), (None, "Licensed under the Zlib License"), (None, "He studied at MIT and has a driving license"), (None, "The apache people have a hunting license"),
+    ]
+    found = {r.doc_id: r.license for r in find_licenses(table(spark, [text for _, text in stated])).collect()}
+    assert found == {k: kind for k, (kind, _) in enumerate(stated) if kind}
+
+
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(k, f"http://x/{k}", ("é<p>" + " ".join(prose(50)), "same", "", None)[k % 4]) for k in range(40)], "page_id long, url string, html string")
     path = output_dir(spark, "test-archives")
