@@ -123,6 +123,12 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_copies_of_a_text_count_once_in_profiles(spark):
+    one, other = " ".join(prose(30)), " ".join(prose(30))
+    profiles = [learn_profiles(spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string"), fit_rows=2)["xx"] for texts in ([one] * 5000 + [other], [one, other])]
+    assert abs(profiles[0] - profiles[1]).max() < 1e-5
+
+
 def test_licenses(spark):
     texts = ["Some words.\nReleased under the MIT License.\nMore.", "licensed under the apache license, version 2.0", "He is under a public license to drive", None, ""]
     assert {(r.doc_id, r.paragraph, r.license) for r in find_licenses(table(spark, texts)).collect()} == {(0, 1, "mit"), (1, 0, "apache")}

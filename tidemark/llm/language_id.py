@@ -91,15 +91,15 @@ def _vectors(column: pa.Array):
 def learn_profiles(samples: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
     """Unit profile of every language in ``samples`` (``text``, ``lang``).
 
-    Languages with more than ``fit_rows`` texts are sampled down to about that many by a
-    hash of the text, so that fitting stays the same small job however many rows have a
-    label. Rows without text or language teach nothing."""
+    Languages with more than ``fit_rows`` different texts are sampled down to about that
+    many by a hash of the text, so that fitting stays the same small job however many rows
+    have a label. Copies of a text count once. Rows without text or language teach nothing."""
     samples = samples.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {row.lang: row.n for row in samples.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {row.lang: row.n for row in samples.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, fit_rows / n)))) if sizes else None
     if share is None:
         return {}
-    chosen = samples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = samples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def add_up(batches):
         sums: dict[str, np.ndarray] = {}
