@@ -20,15 +20,18 @@ from tidemark.llm.queries import turn_weights
 from tidemark.llm.tables import written
 from tidemark.tables import read_table
 
-#: Cosine below which a text resembles none of the languages.
-LEAST_LIKENESS = 0.1
+#: Cosine below which a long text resembles none of the languages. Shorter texts have lower
+#: cosines with their own language too, and up to so many different letter runs tell nothing.
+LEAST_LIKENESS = 0.25
+TOO_FEW_RUNS = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter and those that resemble no language that the
-    corpus has labels for."""
+    corpus has labels for. Texts too short to judge stay."""
     found = identify_languages(docs, learn_profiles(docs))
-    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)).select("doc_id").distinct()
+    least = LEAST_LIKENESS * (1 - TOO_FEW_RUNS / F.col("n_runs"))
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc_id").distinct()
     return docs.join(known, "doc_id", "left_semi").select(docs.columns)
 
 

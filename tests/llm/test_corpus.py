@@ -129,6 +129,14 @@ def test_copies_of_a_text_count_once_in_profiles(spark):
     assert abs(profiles[0] - profiles[1]).max() < 1e-5
 
 
+def test_language_stage_judges_by_length(spark, tmp_path):
+    make = lambda letters, size: ["".join(RNG.choice(letters) for _ in range(5)) for _ in range(size)]
+    texts = [(k, " ".join(make("bdkrstuw", 60)), "yy") for k in range(20)]
+    texts += [(20, " ".join(make("bdkrstuw", 45) + make("aeilmnoc", 255)), None), (21, "Qvx.", None), (22, "12 !", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(texts, "doc_id long, text string, lang string"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {*range(20), 21}
+
+
 def test_licenses(spark):
     texts = ["Some words.\nReleased under the MIT License.\nMore.", "licensed under the apache license, version 2.0", "He is under a public license to drive", None, ""]
     assert {(r.doc_id, r.paragraph, r.license) for r in find_licenses(table(spark, texts)).collect()} == {(0, 1, "mit"), (1, 0, "apache")}

@@ -55,9 +55,9 @@ def run_vectors() -> np.ndarray:
     return vectors
 
 
-def _count_runs(text: str, counts: np.ndarray) -> bool:
-    """Add the runs of ``text`` to ``counts``; whether it has a letter."""
-    found, tail = False, np.zeros(1, np.uint8)
+def _count_runs(text: str, counts: np.ndarray) -> None:
+    """Add the runs of ``text`` to ``counts``."""
+    tail = np.zeros(1, np.uint8)
     for at in range(0, len(text), _PIECE):
         piece = text[at:at + _PIECE].lower()
         if not piece.isascii():
@@ -65,22 +65,21 @@ def _count_runs(text: str, counts: np.ndarray) -> bool:
         codes = _symbols()[np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)]
         codes = np.concatenate((tail, codes, np.zeros(int(at + _PIECE >= len(text)), np.uint8)))
         codes = codes[np.concatenate(([True], (codes[1:] | codes[:-1]) != 0))].astype(np.int64)
-        found = found or bool(codes.any())
         runs = codes[:-2] * SYMBOLS**2 + codes[1:-1] * SYMBOLS + codes[2:]
         if len(runs):
             counts += np.bincount(runs, minlength=_RUNS).astype(np.float32)
         tail = codes[-2:].astype(np.uint8)
-    return found
 
 
 def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of some texts, and which of them have letters."""
-    counts, found = np.zeros((len(texts), _RUNS), np.float32), np.zeros(len(texts), bool)
+    """Unit vectors of some texts, and how many different runs each has: none without a letter."""
+    counts = np.zeros((len(texts), _RUNS), np.float32)
     for k, text in enumerate(texts):
-        found[k] = _count_runs(text or "", counts[k])
+        _count_runs(text or "", counts[k])
     used = np.flatnonzero(counts.any(axis=0))
-    vectors = counts[:, used] @ run_vectors()[used]
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), found
+    counts = counts[:, used]
+    vectors = counts @ run_vectors()[used]
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), np.count_nonzero(counts[:, used > 0], axis=1)
 
 
 def _vectors(column: pa.Array):
@@ -120,22 +119,23 @@ def learn_profiles(samples: DataFrame, fit_rows: int = FIT_ROWS) -> dict[str, np
 def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """Language of every text of ``docs`` (``doc_id``, ``text``; others are ignored).
 
-    Returns ``doc_id, lang_pred, score``: the language with the largest cosine and that
-    cosine, from 0 to 1. A null text, one without a letter, or no profile to compare with
+    Returns ``doc_id, lang_pred, score, n_runs``: the language with the largest cosine, that
+    cosine, from 0 to 1, and the number of different letter runs that it rests on. A null text, one without a letter, or no profile to compare with
     gives ``und`` and 0. Texts count whole; equal cosines go to the first name."""
     names = list(profiles)
     table = np.stack([profiles[x] for x in names]) if names else np.zeros((0, DIMENSIONS), np.float32)
 
     def predict(batches):
         for batch in batches:
-            for at, vectors, found in _vectors(batch.column(1)):
+            for at, vectors, runs in _vectors(batch.column(1)):
+                found = runs > 0
                 cosines = vectors @ table.T if names else np.zeros((len(found), 1))
                 best = cosines.argmax(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, _ROWS),
                      pa.array([names[b] if ok and names else UNKNOWN for b, ok in zip(best, found)], pa.string()),
-                     pa.array(np.where(found, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64))],
-                    ["doc_id", "lang_pred", "score"])
+                     pa.array(np.where(found, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64)), pa.array(runs, pa.int64())],
+                    ["doc_id", "lang_pred", "score", "n_runs"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+        predict, "doc_id long, lang_pred string, score double, n_runs long")
