@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import find_leaks
+from tidemark.llm.hard_negatives import hard_negatives
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_profiles
 from tidemark.llm.licenses import find_licenses
@@ -17,7 +18,9 @@ from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.suffix_dedup import repeated_passages
+from tidemark.llm.vector_links import linked_vectors
 from tidemark.llm.warc import read_archives, write_archives
+from tidemark.llm.whitening import whiten
 from tidemark.session import output_dir
 from tidemark.tables import read_table
 
@@ -84,3 +87,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents: the line, the licence family and how sure it is."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding. ``deviation`` is null where
+    it doesn't fit 64 bits, which takes some ten million different vectors."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=4).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector by id, against all others."""
+    return hard_negatives(embeddings, embeddings.where("vec_id % 100 = 0"), positives=5, negatives=5, share=80)
