@@ -46,8 +46,9 @@ def _symbols() -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def run_vectors() -> np.ndarray:
-    """Vector of every run: the product of its letters' rotated vectors."""
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+    """Vector of every run: the product of its letters' rotated vectors. A byte an entry
+    keeps the table at 32 MB in each worker."""
+    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS)).astype(np.int8)
     vectors = letters
     for _ in range(RUN - 1):
         vectors = (np.roll(vectors, 1, axis=1)[:, None, :] * letters[None, :, :]).reshape(-1, DIMENSIONS)
@@ -78,7 +79,7 @@ def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         _count_runs(text or "", counts[k])
     used = np.flatnonzero(counts.any(axis=0))
     counts = counts[:, used]
-    vectors = counts @ run_vectors()[used]
+    vectors = counts @ run_vectors()[used].astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), np.count_nonzero(counts[:, used > 0], axis=1)
 
 
