@@ -63,6 +63,33 @@ def test_repeated_passages(spark):
     assert repeated_passages(table(spark, [])).count() == 0
 
 
+@pytest.fixture
+def partitions(spark):
+    """Sets the number of shuffle partitions, which then stays as set."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+
+    def hold(count):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+
+    yield hold
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("count", [8, 200, 797])
+def test_repeated_passages_do_not_depend_on_partitions(spark, partitions, count):
+    """Pairs of texts that share 50 words, and texts whose two halves are in two others but
+    which hold no passage of that length."""
+    partitions(count)
+    pairs = [(" ".join(prose(9) + p), " ".join(p + prose(20))) for p in (prose(50) for _ in range(400))]
+    halves = [(prose(45), prose(45)) for _ in range(50)]
+    apart = [t for x, y in halves for t in (" ".join(x + y), " ".join(x + prose(5)), " ".join(prose(5) + y))]
+    found = {r.doc_id for r in repeated_passages(table(spark, [t for pair in pairs for t in pair] + apart)).collect()}
+    assert found == set(range(800))
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = prose(40)
     edited = [w if k % 9 else "changed" for k, w in enumerate(item)]

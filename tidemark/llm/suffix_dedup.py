@@ -90,7 +90,8 @@ def _common(column: pa.Array, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _matches(batches):
     """How far the match of each sorted entry with others goes. Neighbouring entries of
     one text are a run; all of them are compared with the entry before the run and the one
-    after it. The last run of a batch waits for the next batch."""
+    after it. The last run of a batch waits for the next batch. The first and the last run
+    of a partition lack a neighbour, so their entries are given back whole in ``edge``."""
     held, done = [], 0
     for batch in chain(batches, (None,)):
         rows = [b for b in (*held, batch) if b]
@@ -103,27 +104,40 @@ def _matches(batches):
         end = len(key) if batch is None else first[-2]
         own = np.arange(done, end)
         left, right = np.zeros((2, len(own)), np.int64)
+        alone = np.zeros(len(own), bool)
         for other in (first[run[own]] - 1, first[run[own] + 1]):
-            there = np.flatnonzero((other >= 0) & (other < len(key)))
+            beyond = (other < 0) | (other >= len(key))
+            alone |= beyond
+            there = np.flatnonzero(~beyond)
             there = there[key[other[there]] == key[own[there]]]
             for side, column in ((left, columns[3]), (right, columns[4])):
                 side[there] = np.maximum(side[there], _common(column, own[there], other[there]))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[own], place[own] - left, place[own] + RUN + right)], ["doc_id", "first_word", "end_word"])
+        edge = pa.StructArray.from_arrays([columns[k].slice(done, len(own)) for k in (0, 3, 4)], ["key", "before", "after"], mask=pa.array(~alone))
+        yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (doc[own], place[own], place[own] - left, place[own] + RUN + right)), edge], ["doc_id", "place", "first_word", "end_word", "edge"])
         done = min(end, 1)
         held = [pa.RecordBatch.from_arrays([c.slice(end - done) for c in columns], rows[0].schema.names)]
 
 
 def _joined(batches, least: int):
-    """Union of each text's matches where it is long enough."""
+    """Passages of each text. What the comparisons of one entry found is put together, and
+    where that is no passage by itself, it is dropped: parts of different origin that only
+    touch aren't a repeated passage. The others are joined where they overlap or touch."""
+    word = (1 << 40) - 1
     for batch in batches:
         rows = _list_rows(batch.column("spans")) << 40
-        low, high = (rows + x.to_numpy() for x in batch.column("spans").flatten().flatten())
+        place, low, high = (rows + x.to_numpy() for x in batch.column("spans").flatten().flatten())
+        order = np.argsort(place, kind="stable")
+        entry = np.flatnonzero(np.diff(place[order], prepend=-1))
+        low, high = np.minimum.reduceat(low[order], entry), np.maximum.reduceat(high[order], entry)
+        whole = high - low >= min(least, RUN + WINDOW)
+        low, high = low[whole], high[whole]
+        if not len(low):
+            continue
         order = np.argsort(low)
         low, high = low[order], np.maximum.accumulate(high[order])
         apart = np.flatnonzero(low[1:] > high[:-1])
         low, high = low[np.append(0, apart + 1)], high[np.append(apart, len(high) - 1)]
         low, high = low[high - low >= least], high[high - low >= least]
-        word = (1 << 40) - 1
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(low >> 40)), pa.array(low & word), pa.array(high & word)], ["doc_id", "first_word", "end_word"])
 
 
@@ -141,9 +155,13 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     shared = written(entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared")
     held = entries.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("entries"))
     contexts = written(docs.join(held, "doc_id").mapInArrow(_contexts, "key long, doc_id long, place long, before binary, after binary"), "suffixes")
+    found = "doc_id long, place long, first_word long, end_word long, edge struct<key:long,before:binary,after:binary>"
     spans = None
     for order in (("key", "after", "before", "doc_id", "place"), ("key", "before", "after", "doc_id", "place")):
-        found = contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches, "doc_id long, first_word long, end_word long")
-        spans = found if spans is None else spans.union(found)
-    return (spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
+        inside = written(contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches, found), "matches")
+        # A few entries of each partition, which meet those of the partitions beside it here.
+        edges = inside.where("edge is not null").select("edge.key", "doc_id", "place", "edge.before", "edge.after").repartition(1).sortWithinPartitions(*order)
+        own = inside.drop("edge").union(edges.mapInArrow(_matches, found).drop("edge"))
+        spans = own if spans is None else spans.union(own)
+    return (spans.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first_word", "end_word")).alias("spans"))
             .mapInArrow(lambda batches: _joined(batches, least), "doc_id long, first_word long, end_word long"))
