@@ -66,6 +66,5 @@ def beside(left: DataFrame, right: DataFrame, on: Column) -> DataFrame:
     """Pairs of blocks that meet ``on``; a task has every left block with many right ones
     in turn. Both sides are dealt out so that their pairs make enough tasks."""
     cores = left.sparkSession.sparkContext.defaultParallelism
-    left, right = (side.repartition(max(1, min(n, max(math.ceil(math.sqrt(4 * cores)), n // 64))), name)
-                   for side, name, n in ((left, left.columns[0], left.count()), (right, right.columns[0], right.count())))
+    left, right = (side.repartition(max(1, min(n, max(math.ceil(math.sqrt(4 * cores)), n // 64)))) for side, n in ((left, left.count()), (right, right.count())))
     return left.join(right, on)
