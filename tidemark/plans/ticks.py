@@ -222,7 +222,8 @@ def channel_breakout(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     return b.finish(d)
 
 
-def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int = 5,
+                                   decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Signals of the expanding-mean and the ``n``-row-mean reversion rules on every
     tick, one row per non-zero signal, with the short 'BUY SYM at PRICE' message."""
     s = _running_sums(spark, data_dir, decimals)
