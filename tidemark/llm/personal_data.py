@@ -8,15 +8,15 @@ and a dynamic program over spans of bounded length picks boundaries and kinds to
 It is trained on made-up lines by maximum likelihood, in a second or two.
 
 Only words with a digit or an at sign, and their neighbours, are looked at by the field:
-no kind can do without both.
+no kind can do without both. Around an at sign that is as many tokens as an entity can have.
 """
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]|[(\[] ?at ?[)\]]", re.I)
+#: Characters that the tokens beside an at sign are looked for in.
+_REACH = 400
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 #: Flags that ``_features`` knows.
-_FLAGS = 24
+_FLAGS = 28
 _CUES = {"email": "mail email contact write", "ip": "ip host server address", "card": "card visa credit paid",
          "phone": "tel phone call fax mobile"}
 
@@ -65,7 +67,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if name:
             last = m.end()
             found.append((m.start() - name, 0, m.end()))
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x[-3:]) < 256 for x in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 14 <= len(digits) <= 19 and valid_check_digit(digits):
@@ -88,14 +90,18 @@ def _features(tokens: list[str], spaced: list[bool], i: int, j: int) -> list[int
     before = {t.lower() for t in tokens[max(0, i - 3):i]}
     blanks = sum(spaced[i + 1:j])
     marks = {t for t in own if not t[0].isalnum()}
+    # An address whose next part is still to come, and one that takes in a word beside it.
+    rest = "".join(tokens[j:j + 3]).lower()
+    unended = at == 1 and (own[-1].lower() in ("at", "dot") or rest[1:4] == "dot" or rest[:1] == "." and not any(spaced[j:j + 2]) and rest[1:2].isalnum())
+    loose = at == 1 and any(x[0].isalnum() and y[0].isalnum() for x, y in zip(own, own[1:]))
     flags = [
-        True, glued, at == 1, at == 1 and own.count(".") + sum(t.lower() == "dot" for t in own) > 0, at == 1 and words > 6,
+        True, glued, at == 1, at == 1 and own.count(".") + sum(t.lower() == "dot" for t in own) > 0, at == 1 and words - own.count("dot") > 6,
         at == 1 and blanks > 0 and not marks & {"(", "["}, not at and len(digits) < 10, not at and 10 <= len(digits) <= 13,
         not at and len(digits) >= 14, not at and 14 <= len(digits) and valid_check_digit(digits), len(sizes) == 1,
         len(sizes) == 4 and max(sizes) < 4 and marks == {"."}, len(sizes) == 4 and max(sizes) < 4 and all(int(t) < 256 for t in numbers) and marks == {"."},
         own[0] == "+", own[0] == "(" and ")" in own, sizes[-2:] == [3, 4], len(sizes) >= 3 and sizes[-3:] == [3, 3, 4], sizes[-3:] == [4, 4, 4],
         bool(marks & {"/", ":", ",", "=", "_", "$"}), bool(numbers) and numbers[0] in ("19", "20") or any(len(t) == 4 and t[:2] in ("19", "20") for t in numbers),
-        *(bool(before & set(cues.split())) for cues in _CUES.values())]
+        *(bool(before & set(cues.split())) for cues in _CUES.values()), len(sizes) > 1 and digits[:1] == "0", sizes == [3, 4] and marks == {"-"}, unended, loose]
     return [k for k, f in enumerate(flags) if f]
 
 
@@ -144,17 +150,21 @@ def _made_up_line(rng: random.Random) -> tuple[str, tuple[int, int, int] | None]
     card += next(d for d in "0123456789" if valid_check_digit(card + d))
     bad = card[:-1] + str((int(card[-1]) + rng.randint(1, 9)) % 10)
     at, dot = rng.choice([("@", "."), (" (at) ", " (dot) "), (" [at] ", "."), (" (at) ", ".")])
-    year = rng.choice(("19", "20")) + n(2)
+    year, short = rng.choice(("19", "20")) + n(2), f"{n(3)}-{n(4)}"
     kind, body = rng.choice([
         (0, w() + at + w() + dot + "com"), (0, w() + "." + w() + at + w() + dot + w() + dot + "org"), (0, w() + n(2) + "@" + w() + ".net"),
         (1, ".".join(str(rng.randint(10, 255)) for _ in range(4))), (2, card), (2, "-".join(card[k:k + 4] for k in (0, 4, 8, 12))), (2, " ".join(card[k:k + 4] for k in (0, 4, 8, 12))),
         (3, f"+{n(1)} ({n(3)}) {n(3)}-{n(4)}"), (3, f"({n(3)}) {n(3)}-{n(4)}"), (3, f"{n(3)}-{n(3)}-{n(4)}"), (3, f"{n(3)}.{n(3)}.{n(4)}"), (3, f"+{n(2)} {n(3)} {n(7)}"),
+        (3, f"0{n(2)} {n(4)} {n(4)}"), (3, f"0{n(3)} {n(3)} {n(4)}"), (None, short), (None, short), (0, w() + at + w() + dot + w() + dot + rng.choice(("com", "org"))),
         (None, bad), (None, bad), (None, n(rng.randint(7, 13))), (None, n(rng.randint(7, 12))), (None, f"{year}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"), (None, f"{n(3)},{n(3)},{n(3)}"),
         (None, f"{rng.randint(10, 28)}.{rng.randint(10, 12)}.{year}"), (None, f"{n(2)}:{n(2)}-{n(2)}:{n(2)}"), (None, f"{n(2)}.{n(1)}.{n(1)}"), (None, f"{n(3)} {n(3)} {n(2)} {n(2)}"),
         (None, f"{n(5)}{w()}{n(6)}"), (None, f"{w()} @ {w()} {w()}"), (None, ".".join(str(rng.randint(256, 999)) for _ in range(4))), (None, f"{year}-{year} {n(4)}"), (None, f"{n(4)} {n(5)} {n(3)}"),
         (None, " ".join(bad[k:k + 4] for k in (0, 4, 8, 12)))])
     before = " ".join(w() for _ in range(rng.randint(0, 3))) + " "
-    if kind is not None and rng.random() < 0.2:
+    # So short a number is a phone's only after a word that says so.
+    if body == short and rng.random() < 0.5:
+        kind = 3
+    if kind is not None and (body == short or rng.random() < 0.2):
         before += rng.choice(_CUES[KINDS[kind]].split()) + " "
     text = before + body + rng.choice(["", ".", " ", ","]) + " " + w()
     return text, None if kind is None else (len(before), kind, len(before) + len(body))
@@ -209,13 +219,19 @@ def _near_numbers(text: str):
     """Stretches of ``text`` around its digits and at signs, with their offsets."""
     low = high = -1
     for m in _TRIGGER.finditer(text):
-        if m.start() > high:
+        before, after = max(0, m.start() - 24), min(len(text), m.end() + 24)
+        before = max(text.rfind(" ", 0, before) + 1, m.start() - 64, 0)
+        stop = text.find(" ", after, after + 40)
+        after = stop if stop >= 0 else min(len(text), after + 40)
+        if m[0][0] not in "0123456789":
+            near = list(_TOKEN.finditer(text, max(0, m.start() - _REACH), m.start()))[-SPAN_TOKENS:]
+            before = min(before, near[0].start()) if near else before
+            after = max([after, *(t.end() for t in islice(_TOKEN.finditer(text, m.end(), m.end() + _REACH), SPAN_TOKENS))])
+        if before > high:
             if high >= 0:
                 yield low, text[low:high]
-            low = max(text.rfind(" ", 0, max(0, m.start() - 24)) + 1, m.start() - 64, high, 0)
-        high = min(len(text), m.end() + 24)
-        stop = text.find(" ", high, high + 40)
-        high = stop if stop >= 0 else min(len(text), high + 40)
+            low = max(before, high)
+        high = max(high, after)
     if high >= 0:
         yield low, text[low:high]
 
