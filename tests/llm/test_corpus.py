@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidemark.llm import decontaminate, personal_data
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.jaccard_join import jaccard_components
 from tidemark.llm.language_id import identify_languages, learn_profiles
 from tidemark.llm.licenses import find_licenses
 from tidemark.llm.mixing import mix_sources
-from tidemark.llm.personal_data import find_personal_data, mask_personal_data
+from tidemark.llm.personal_data import KINDS, find_personal_data, mask_personal_data, mask_text, text_spans, trained_weights
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.suffix_dedup import repeated_passages
 from tidemark.llm.transcripts import format_turns, learn_model
@@ -100,6 +101,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert (got[0].first_word, got[0].end_word) == (50, 90)
 
 
+def test_phrases_that_all_items_begin_with_align_nothing(spark):
+    """Six common words in every text and item, beside one edited copy."""
+    phrase, own = prose(6), [prose(24) for _ in range(20)]
+    items = spark.createDataFrame([(k, " ".join(phrase + x)) for k, x in enumerate(own)], "item_id long, text string")
+    texts = [" ".join(prose(20) + phrase + prose(30)) for _ in range(50)] + [" ".join(prose(9) + phrase + [w if k % 7 else "changed" for k, w in enumerate(own[3])])]
+    seeds = decontaminate._seeds(items).groupBy("seed").count()
+    assert seeds.agg(F.max("count")).first()[0] == 1
+    assert [(r.doc_id, r.item_id) for r in find_leaks(table(spark, texts), items).collect()] == [(50, 3)]
+
+
 def test_edited_and_partial_copies_are_found_beside_whole_ones(spark):
     item = prose(40)
     edited = [w if k % 7 else "changed" for k, w in enumerate(item)]
@@ -206,6 +217,41 @@ def test_transcripts(spark):
 CLASHING = "n long, text string, size long, doc_id long, lang string, source string, host string, n_chars long, words string, component long, rank int"
 
 
+def test_strict_patterns_match_plain_regular_expressions(spark):
+    """Addresses and numbers made up for the test, in any order and run together."""
+    parts = ["ann.b+c@mail-x.example.org", "@", "a@b", "10.0.0.1", "300.1.2.3", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111", "4111-1111-1111-1112", "+44 (20) 7946-0958", "+1 2", "0" * 5000 + ".1.1.1",
+             " ", " ", ", ", "\n", "\u00e9", "\U0001f600", "x", "7"]
+    texts = ["".join(RNG.choice(parts) for _ in range(RNG.randint(1, 9))) for _ in range(400)]
+
+    def luhn(number):
+        return sum(sum(divmod(2 * int(d), 10)) if k % 2 else int(d) for k, d in enumerate(reversed(number))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(len(x.lstrip("0")) < 4 and int(x.lstrip("0") or 0) < 256 for x in m[0].split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))), "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)}
+    for r in find_personal_data(table(spark, texts)).collect():
+        want = [(m.start(), kind, m.end()) for kind, (rule, fits) in rules.items() for m in re.finditer(rule, texts[r.doc_id]) if fits(m)]
+        assert [(x.start, x.kind, x.end) for x in r.strict] == sorted(want, key=lambda x: (x[0], list(rules).index(x[1])))
+
+
+def test_other_spellings_are_masked_whole():
+    """Addresses and numbers made up for the test."""
+    weights = trained_weights()
+    for text, masked in (("write to jane (at) engineering (dot) example (dot) org soon", "write to [email] soon"), ("call 020 7946 0958 now", "call [phone] now"),
+                         ("tel 555-0100 today", "tel [phone] today"), ("pages 120-1345 of it", "pages 120-1345 of it")):
+        assert mask_text(text, text_spans(text, weights)[1]) == masked
+    rng, right, wrong = random.Random(99), dict.fromkeys(range(len(KINDS)), 0.0), 0
+    lines = [personal_data._made_up_line(rng) for _ in range(3000)]
+    for text, truth in lines:
+        found = personal_data.best_spans(text, weights)
+        if truth:
+            right[truth[1]] += (truth in found) / sum(t is not None and t[1] == truth[1] for _, t in lines)
+        else:
+            wrong += bool(found)
+    assert min(right.values()) > 0.9 and wrong < 0.03 * sum(t is None for _, t in lines)
+
+
 def odd_documents(spark, rows=True) -> DataFrame:
     """Repeated rows, missing ids, one id for two texts, and texts that are missing, blank,
     in one long word, or long."""

@@ -1,9 +1,11 @@
 """Benchmark items that leaked into training texts, also when edited.
 
-Runs of words seed the search: where a text and an item share one, the words around it
-are aligned with the item by Smith-Waterman, which allows for replaced, added and dropped
-words. Every shared run counts, however many texts hold it: those of an edited copy are
-also in all whole copies.
+Rare runs of words seed the search: where a text and an item share one, the words around
+it are aligned with the item by Smith-Waterman, which allows for replaced, added and
+dropped words. What counts is how many items have a run, not how many texts: those of an
+edited copy are also in all whole copies. A run of four words that many items have, such
+as a phrase that questions begin with, is split by the words after it: eight words have to
+agree there, or sixteen if many items have those too.
 
 Texts are scanned once for the items' runs with a 2 MB table of bits; only texts that
 share a seed are read again for their words.
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import written
 from tidemark.llm.words import PUNCTUATION, Words, ngrams, small_batches, text_words
 
-SEED_WORDS = 4
+#: Lengths of seeds; the longer ones stand in for shorter ones that over ``RARE_ITEMS`` have.
+SEED_WORDS = (4, 8, 16)
+RARE_ITEMS = 8
 #: An alignment earns this much at least, or the whole of a shorter item.
 LEAST_WORDS = 8
 _BITS = 24
@@ -36,19 +40,32 @@ def _words(column: pa.Array) -> Words:
     return text_words(pc.utf8_lower(column), blank=PUNCTUATION)
 
 
-def _runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and place in the row of every run of seed words."""
-    words = _words(column)
-    grams = ngrams(words.hashes, SEED_WORDS)
+def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and place in the row of every run of ``size`` words."""
+    grams = ngrams(words.hashes, size)
     rows = _rows_of(words.first, len(grams))
-    inside = np.arange(len(grams)) + SEED_WORDS <= words.first[rows + 1] if len(grams) else np.zeros(0, bool)
+    inside = np.arange(len(grams)) + size <= words.first[rows + 1] if len(grams) else np.zeros(0, bool)
     return grams[inside], rows[inside], (np.arange(len(grams)) - words.first[rows])[inside]
 
 
 def _item_runs(batches):
     for batch in batches:
-        grams, rows, places = _runs(batch.column(1))
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(grams.view(np.int64)), pa.array(places)], ["item_id", "seed", "item_at"])
+        words = _words(batch.column(1))
+        for size in SEED_WORDS:
+            grams, rows, places = _runs(words, size)
+            longest = (np.diff(words.first)[rows][:, None] >= np.array(SEED_WORDS)).sum(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), pa.array(grams.view(np.int64)), pa.array(places), pa.array(np.full(len(rows), size)), pa.array(np.array(SEED_WORDS)[longest - 1])],
+                ["item_id", "seed", "item_at", "words", "longest"])
+
+
+def _seeds(items: DataFrame) -> DataFrame:
+    """``item_id, seed, item_at``: at every place of an item the shortest run that few items
+    have, or the longest that the item has room for."""
+    runs = written(items.mapInArrow(_item_runs, "item_id long, seed long, item_at long, words long, longest long").distinct(), "item-runs")
+    few = runs.groupBy("seed").agg(F.count_distinct("item_id").alias("items")).where(F.col("items") <= RARE_ITEMS).select("seed", F.lit(True).alias("few"))
+    fit = runs.join(few, "seed", "left").where("few or words = longest")
+    return fit.groupBy("item_id", "item_at").agg(F.min_by("seed", "words").alias("seed")).select("item_id", "seed", "item_at")
 
 
 def align(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +119,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFra
     over the item's number of words, from ``least`` to 1, and ``first_word, end_word``,
     the best passage by word number. Words are runs of letters and digits without case.
     Null and empty texts match nothing, and so do items under four words: so short a
-    phrase proves no leak. Repeated rows give one row."""
+    phrase proves no leak. Repeated rows give one row. A text that shares with an item
+    only separate phrases of under eight words, each found in over eight items, isn't
+    compared with it."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
-    runs = written(items.mapInArrow(_item_runs, "item_id long, seed long, item_at long").distinct(), "item-runs")
+    runs = written(_seeds(items), "item-seeds")
     bits = runs.select(F.shiftrightunsigned("seed", 64 - _BITS).alias("bit")).groupBy(F.shiftright("bit", 3).alias("byte")).agg(
         F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("bits"))
     table = np.zeros(1 << (_BITS - 3), np.uint8)
@@ -115,14 +134,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.4) -> DataFra
 
     def scan(batches):
         for batch in small_batches(batches):
-            grams, rows, places = _runs(batch.column(1))
+            words = _words(batch.column(1))
+            grams, rows, places = (np.concatenate(x) for x in zip(*(_runs(words, size) for size in SEED_WORDS)))
             bit = (grams >> np.uint64(64 - _BITS)).astype(np.int64)
             hit = (table.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[hit])), pa.array(grams[hit].view(np.int64)), pa.array(places[hit])], ["doc_id", "seed", "at"])
 
     found = docs.mapInArrow(scan, "doc_id long, seed long, at long").join(runs, "seed")
     lengths = items.mapInArrow(_whole_words, "item_id long, item_words binary").dropDuplicates(["item_id"]).withColumn("size", (F.length("item_words") / 8).cast("long"))
-    lengths = written(lengths.where(F.col("size") >= SEED_WORDS), "item-words")
+    lengths = written(lengths.where(F.col("size") >= SEED_WORDS[0]), "item-words")
 
     # An item's seeds in one copy lie on about one diagonal; each stretch of diagonals as
     # long as the item makes one window.
