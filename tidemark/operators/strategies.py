@@ -96,10 +96,10 @@ def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[St
 
 
 def signal_rows(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strategy],
-                nonzero: bool = True) -> DataFrame:
-    """One row per (tick, strategy): symbol, ts, seq, price, rn, strategy, rank (1-based
+                nonzero: bool = True, decimals: int = PRICE_SCALE) -> DataFrame:
+    """One row per (tick, strategy): symbol, ts, seq, price, volume, rn, strategy, rank (1-based
     position in ``strategies``), signal, qty (signed: sells negative), z, high, low."""
-    wide = signal_columns(series, strategies)
+    wide = signal_columns(series, strategies, decimals)
     items = []
     for i, s in enumerate(strategies):
         items.append(F.struct(
@@ -111,5 +111,5 @@ def signal_rows(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strat
             (F.col(f"high_{i}") if f"high_{i}" in wide.columns else F.lit(None).cast("double")).alias("high"),
             (F.col(f"low_{i}") if f"low_{i}" in wide.columns else F.lit(None).cast("double")).alias("low"),
         ))
-    long = wide.select("symbol", "ts", "seq", "price", "rn", F.inline(F.array(*items)))
+    long = wide.select("symbol", "ts", "seq", "price", *(c for c in ("volume",) if c in wide.columns), "rn", F.inline(F.array(*items)))
     return long.where(F.col("signal") != 0) if nonzero else long

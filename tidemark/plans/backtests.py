@@ -44,15 +44,15 @@ def shared_account_ledger(signals: DataFrame, cash: float) -> DataFrame:
     return d.withColumn("cash", F.lit(cash) - F.col("_spent")).drop("_spent")
 
 
-def backtest_ticks(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) -> DataFrame:
+def backtest_ticks(spark: SparkSession, data_dir: str, cash: float = FEED_CASH, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Z-score reversion then channel breakout on every symbol, filled at the signalling
     tick's price into one account; the order ledger with position and cash after each."""
-    sig = materialize(strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES))
+    sig = materialize(strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES, decimals=decimals))
     led = shared_account_ledger(sig, cash)
     return led.select("seq", "rank", "symbol", F.col("qty").alias("dq"), "price", "position", "cash")
 
 
-def equity_curve(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) -> DataFrame:
+def equity_curve(spark: SparkSession, data_dir: str, cash: float = FEED_CASH, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Equity after every tick of one account trading z-score reversion (5 rows, k = 1,
     10 units) on all symbols: cash plus every position at its symbol's latest price.
 
@@ -60,7 +60,7 @@ def equity_curve(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) ->
     ``pos * p - (pos - dq) * p_prev``; the account's equity is the opening cash plus the
     running sums of those changes and of the cash flows over all ticks."""
     s = _series(spark, data_dir)
-    wide = strat.signal_columns(s, [strat.zscore(5, 1.0, 10.0)])
+    wide = strat.signal_columns(s, [strat.zscore(5, 1.0, 10.0)], decimals)
     b = blocked(wide, halo=1)
     wide = b.finish(b.df.withColumn("_p_prev", b.lag("price")))
     wide = wide.select("symbol", "ts", "seq", "price", "_p_prev", (F.col("sig_0") * F.lit(10.0)).alias("dq"))
@@ -77,12 +77,13 @@ def equity_curve(spark: SparkSession, data_dir: str, cash: float = FEED_CASH) ->
 
 
 def feed_backtest_alerts(spark: SparkSession, data_dir: str, cash: float = FEED_CASH,
-                         threshold: float = ords.ALERT_NOTIONAL, out_dir: str | None = None) -> DataFrame:
+                         threshold: float = ords.ALERT_NOTIONAL, out_dir: str | None = None,
+                         decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """The feed demo: z-score and breakout signals on all ticks into one account.
     Writes the signal log, the alert log and the trade ledger below ``out_dir``;
     returns one row with final cash, trades, log lines, alerts and positions."""
     folder = output_dir(spark, "feed_backtest_alerts", out_dir)
-    sig = strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES)
+    sig = strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES, decimals=decimals)
     sig = sig.withColumn("action", F.when(F.col("qty") > 0, "BUY").otherwise("SELL")) \
         .withColumn("notional", F.abs("qty") * F.col("price"))
     sig.write.mode("overwrite").parquet(f"{folder}/signals")
@@ -102,18 +103,31 @@ def feed_backtest_alerts(spark: SparkSession, data_dir: str, cash: float = FEED_
     return totals.crossJoin(positions).select("cash", "trades", "log_lines", "alerts", "positions")
 
 
-def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_positions(ticks: DataFrame, decimals: int = strat.PRICE_SCALE) -> DataFrame:
+    """The feed's strategies on any table of ticks (symbol, ts, seq, price, volume): per
+    symbol its ticks, their volume, and the trades, position and cash flow that filling
+    every signal at its tick's price gives."""
+    rows = strat.signal_rows(tick_series(ticks), strat.FEED_STRATEGIES, nonzero=False, decimals=decimals)
+    # Every tick has a row for each strategy; the first one's stands for the tick.
+    tick = F.col("rank") == 1
+    return rows.groupBy("symbol").agg(
+        F.count_if(tick).alias("ticks"), F.sum(F.when(tick, F.col("volume"))).alias("volume"), F.count_if(F.col("signal") != 0).alias("trades"),
+        F.sum("qty").alias("position"), (-F.sum(F.col("qty") * F.col("price"))).alias("cash_flow"))
+
+
+def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Mean reversion (5 rows) and momentum (window 3) backtested separately on every
     symbol, each an account with cash 0 trading 10 units per signal. Writes the order
     ledger (with status), the equity curves and the error log of invalid orders below
     ``out_dir``; returns return, Sharpe, drawdown, VaR and shortfall per (strategy, symbol)."""
     folder = output_dir(spark, "tick_backtest_report", out_dir)
     runs = [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)]
-    wide = strat.signal_columns(_series(spark, data_dir), runs)
-    # Balances are kept in whole cents (prices carry cents, sizes are whole units), so
+    wide = strat.signal_columns(_series(spark, data_dir), runs, decimals)
+    # Balances are kept in whole price units (cents by default; sizes are whole too), so
     # an account whose equity returns to exactly zero gives an undefined return rather
     # than a huge one from rounding noise.
-    wide = wide.withColumn("_pc", units("price", strat.PRICE_SCALE))
+    wide = wide.withColumn("_pc", units("price", decimals))
     sums = {}
     for i in range(len(runs)):
         wide = wide.withColumn(f"dq_{i}", F.col(f"sig_{i}").cast("long") * F.lit(10))
@@ -128,8 +142,8 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
     long = d.select("symbol", "ts", "seq", "price", "_pc", "rn", "_bucket", F.inline(F.array(*items)))
     long = long.withColumn("_equity_c", F.col("_cash_c") + F.col("_pos") * F.col("_pc")) \
         .withColumn("position", F.col("_pos").cast("double")) \
-        .withColumn("cash", F.col("_cash_c") / F.lit(100.0)) \
-        .withColumn("equity", F.col("_equity_c") / F.lit(100.0))
+        .withColumn("cash", F.col("_cash_c") / F.lit(10.0**decimals)) \
+        .withColumn("equity", F.col("_equity_c") / F.lit(10.0**decimals))
     long = materialize(long)
 
     b = Blocked(long, ["strategy", "symbol"], rn="rn", halo=1,
@@ -170,9 +184,9 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
                       "final_position", "final_cash", "total_return", "sharpe", "max_drawdown", "var_95", "es_95")
 
 
-def tick_backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_backtest_ledger(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Every order that mean reversion and momentum send in :func:`tick_backtest_report`."""
-    orders = strat.signal_rows(_series(spark, data_dir), [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)]).select(
+    orders = strat.signal_rows(_series(spark, data_dir), [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)], decimals=decimals).select(
         "strategy", "symbol", "seq", F.when(F.col("qty") > 0, "BUY").otherwise("SELL").alias("action"),
         F.abs("qty").alias("qty"), "price")
     return orders.withColumn("status", F.when(ords.validation().isNull(), "FILLED").otherwise("INVALID"))
@@ -186,13 +200,13 @@ def strategy_parameter_sweep(spark: SparkSession, data_dir: str, windows: tuple[
     return sweep_zscore(_series(spark, data_dir), windows, thresholds, qty)
 
 
-def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_strategies(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Four tick strategies run independently per symbol (cash 0, 10 units per signal):
     trades, position, cash, value at the last price and PnL side by side."""
     runs = [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0), strat.zscore(5, 1.0, 10.0),
             strat.breakout(3, 10.0)]
     s = materialize(_series(spark, data_dir).select("symbol", "ts", "seq", "price", "rn"))
-    rows = strat.signal_rows(s, runs, nonzero=False)
+    rows = strat.signal_rows(s, runs, nonzero=False, decimals=decimals)
     last = s.groupBy("symbol").agg(F.max_by("price", F.struct("ts", "seq")).alias("_last"))
     agg = rows.groupBy("strategy", "symbol").agg(
         F.count_if(F.col("signal") != 0).alias("trades"), F.sum("qty").alias("position"),

@@ -240,26 +240,26 @@ def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int =
                        sig.short_message(F.col("signal"), F.col("symbol"), F.col("price")).alias("message"))
 
 
-def combine_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_signals(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Union of the z-score (rank 1) and breakout (rank 2) signals, duplicates kept."""
-    rows = strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES)
+    rows = strat.signal_rows(_series(spark, data_dir), strat.FEED_STRATEGIES, decimals=decimals)
     return rows.select("seq", "strategy", "rank", "symbol", "ts", "price", "qty")
 
 
-def _zscore_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = strat.signal_rows(_series(spark, data_dir), [strat.zscore(5, 1.0, 10.0)])
+def _zscore_orders(spark: SparkSession, data_dir: str, decimals: int) -> DataFrame:
+    rows = strat.signal_rows(_series(spark, data_dir), [strat.zscore(5, 1.0, 10.0)], decimals=decimals)
     return rows.withColumn("action", F.when(F.col("signal") > 0, "BUY").otherwise("SELL"))
 
 
-def signals_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def signals_to_orders(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Fixed-size orders (10 units) from z-score signals at the tick's price, sells negative."""
-    return _zscore_orders(spark, data_dir).select("seq", "symbol", "ts", "action", F.col("qty").alias("dq"), "price")
+    return _zscore_orders(spark, data_dir, decimals).select("seq", "symbol", "ts", "action", F.col("qty").alias("dq"), "price")
 
 
-def signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_log(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """One log line per z-score signal with time, strategy, action, quantity, symbol,
     price and reason."""
-    o = _zscore_orders(spark, data_dir)
+    o = _zscore_orders(spark, data_dir, decimals)
     line = F.format_string("%s | %s | %s %.0f %s @ %.2f | %s", utc_text("ts"),
                            F.col("strategy"), F.col("action"), F.abs("qty"), F.col("symbol"), F.col("price"),
                            sig.zscore_reason(F.col("signal"), F.col("z"), 1.0))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import nan_to_null
 from tidemark.functions.parse import json_object
+from tidemark.sources.csv_cells import read_cells
 from tidemark.sources.files import number, strict
 
 #: Instrument types the library accepts, exactly as written.
@@ -31,12 +32,11 @@ def classify(instruments: DataFrame) -> DataFrame:
 
 
 def read_instruments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Instrument master files in CSV with a header, columns bound by name: symbol, type,
+    """Instrument master files in CSV, columns bound by the header of each file: symbol, type,
     price, sector, issuer, maturity (for bonds only) and ``valid``. Texts stay as written,
     line breaks in quotes included; empty fields are NULL. A price or date that does not
     parse fails the read."""
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST").csv(path))
-    raw = raw.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in ("symbol", "type", "price", "sector", "issuer", "maturity")))
+    raw = read_cells(spark, path, ("symbol", "type", "price", "sector", "issuer", "maturity"))
     maturity = strict(F.col("maturity").try_cast("date"), F.col("maturity"), "date")
     typed = raw.withColumn("price", nan_to_null(number(F.col("price")))).withColumn("maturity", maturity)
     return classify(typed).select("symbol", "type", "price", "sector", "issuer", "maturity", "valid")
