@@ -34,21 +34,20 @@ def price_change(b: Blocked, price: str = "price", k: int = 1) -> Column:
 def sma(b: Blocked, n: int, price: str = "price", full: bool = True) -> Column:
     """Mean of the last ``n`` prices, current included. With ``full`` it is NULL until
     ``n`` rows exist; otherwise it is the mean of up to ``n`` rows."""
-    m = F.avg(col(price)).over(b.frame(-(n - 1)))
+    m = b.mean(price, n)
     return F.when(F.col(b.rn) >= n, m) if full else m
 
 
 def rolling_std(b: Blocked, n: int, price: str = "price") -> Column:
     """Sample standard deviation of the last ``n`` prices; NULL until ``n`` rows exist."""
-    return F.when(F.col(b.rn) >= n, F.stddev_samp(col(price)).over(b.frame(-(n - 1))))
+    return F.when(F.col(b.rn) >= n, b.deviation(price, n))
 
 
 def window_moments(b: Blocked, n: int, p_units: str) -> tuple[Column, Column, Column]:
     """Exact integer moments of the last ``n`` prices in units: (n*P - S, n*Q - S^2, S)
     with S the sum and Q the sum of squares."""
-    frame = b.frame(-(n - 1))
-    s = F.sum(col(p_units)).over(frame)
-    q = F.sum(col(p_units) * col(p_units)).over(frame)
+    s = b.total(p_units, n)
+    q = b.total(col(p_units) * col(p_units), n)
     num = F.lit(n) * col(p_units) - s
     disp = F.lit(n) * q - s * s
     return num, disp, s
@@ -66,27 +65,24 @@ def rolling_zscore(b: Blocked, n: int, p_units: str) -> Column:
 def price_channel(b: Blocked, n: int, price: str = "price") -> tuple[Column, Column]:
     """Highest and lowest of the ``n`` rows before the current one (current excluded);
     NULL until ``n`` earlier rows exist."""
-    frame = b.frame(-n, -1)
     ready = F.col(b.rn) > n
-    return (F.when(ready, F.max(col(price)).over(frame)),
-            F.when(ready, F.min(col(price)).over(frame)))
+    return F.when(ready, b.highest(price, n, gap=1)), F.when(ready, b.lowest(price, n, gap=1))
 
 
 def full_count(b: Blocked, c: str, n: int) -> Column:
     """True when the last ``n`` rows all hold a non-NULL ``c``."""
-    return F.count(col(c)).over(b.frame(-(n - 1))) == n
+    return b.count(c, n) == n
 
 
 def rolling_volatility(b: Blocked, n: int, r: str = "ret") -> Column:
     """Sample deviation of the last ``n`` returns; NULL until ``n`` non-NULL returns exist."""
-    return F.when(full_count(b, r, n), F.stddev_samp(col(r)).over(b.frame(-(n - 1))))
+    return F.when(full_count(b, r, n), b.deviation(r, n))
 
 
 def rolling_sharpe(b: Blocked, n: int, r: str = "ret", annualise: float = SQRT_252) -> Column:
     """mean / sample deviation of the last ``n`` returns, times ``annualise``; NULL until
     ``n`` non-NULL returns exist or when the deviation is 0."""
-    frame = b.frame(-(n - 1))
-    ratio = safe_div(F.avg(col(r)).over(frame), F.stddev_samp(col(r)).over(frame))
+    ratio = safe_div(b.mean(r, n), b.deviation(r, n))
     return F.when(full_count(b, r, n), ratio * F.lit(annualise))
 
 

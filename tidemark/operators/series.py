@@ -140,12 +140,22 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return joined.select(*result)
 
 
+#: Windows of up to so many rows are added up row by row; longer ones from two parts.
+SHORT_WINDOW = 64
+
+
 class Blocked:
     """A numbered series split into blocks of ``block_rows`` rows per key.
 
     Each block is preceded by copies of the ``halo`` rows before it, so a window
     ``rowsBetween(-halo, 0)`` over :attr:`window` sees exactly the rows it would see
     over the whole series. Call :meth:`finish` to drop the copies.
+
+    :meth:`total`, :meth:`mean`, :meth:`deviation`, :meth:`highest`, :meth:`lowest` and
+    :meth:`count` are columns over the last ``n`` rows, for use in :meth:`select`. Where
+    ``n`` is large, every ``n`` rows make a stretch with running values from its start and
+    from its end. A window covers the end of one stretch and the start of the next, so two
+    running values give it, and its cost does not depend on ``n``.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], rn: str = "rn", halo: int = 0,
@@ -163,6 +173,7 @@ class Blocked:
             d = df.withColumn("_copy", F.lit(0))
         self.df = d.withColumn("_blk", blk + F.col("_copy"))
         self.window = Window.partitionBy(*self.keys, "_blk").orderBy(rn)
+        self._running: dict[int, dict[str, Column]] = {}
 
     def frame(self, lo: int, hi: int = 0) -> Window:
         return self.window.rowsBetween(lo, hi)
@@ -170,6 +181,67 @@ class Blocked:
     def lag(self, c: str | Column, k: int = 1) -> Column:
         return F.lag(col(c), k).over(self.window)
 
+    def _parts(self, value: Column, n: int, gap: int = 0) -> tuple[Column, Column]:
+        """The aggregate ``value`` over the two parts of the window of ``n`` rows that ends
+        ``gap`` rows before the current one; NULL for a part without rows."""
+        running = self._running.setdefault(n, {})
+        name = next((k for k, v in running.items() if str(v) == str(value)), f"_{n}_{len(running)}")
+        running[name] = value
+        start = self.lag(f"{name}_start", gap) if gap else F.col(f"{name}_start")
+        end = F.when((F.col(self.rn) - gap) % n != 0, self.lag(f"{name}_end", n - 1 + gap))
+        return start, end
+
+    def select(self, *columns: str | Column) -> DataFrame:
+        """Columns over the series, those of long windows included."""
+        d, own = self.df, self.df.columns
+        for n, running in self._running.items():
+            stretch = [*self.keys, "_blk", f"_{n}_stretch"]
+            d = d.withColumn(stretch[-1], F.expr(f"({self.rn} - 1) div {n}"))
+            for side, order in (("start", F.asc(self.rn)), ("end", F.desc(self.rn))):
+                upto = Window.partitionBy(*stretch).orderBy(order).rowsBetween(UNBOUNDED, 0)
+                d = d.select("*", *(v.over(upto).alias(f"{name}_{side}") for name, v in running.items()))
+        return d.select(*(x for c in columns for x in (own if isinstance(c, str) and c == "*" else [c])))
+
+    def total(self, c: str | Column, n: int) -> Column:
+        """Sum of the last ``n`` rows, or of those there are."""
+        if n <= SHORT_WINDOW:
+            return F.sum(col(c)).over(self.frame(-(n - 1)))
+        return add_nullable(*self._parts(F.sum(col(c)), n))
+
+    def count(self, c: str | Column, n: int) -> Column:
+        """Number of non-NULL values in the last ``n`` rows."""
+        if n <= SHORT_WINDOW:
+            return F.count(col(c)).over(self.frame(-(n - 1)))
+        return add_nullable(*self._parts(F.count(col(c)), n))
+
+    def mean(self, c: str | Column, n: int) -> Column:
+        """Mean of the non-NULL values in the last ``n`` rows."""
+        if n <= SHORT_WINDOW:
+            return F.avg(col(c)).over(self.frame(-(n - 1)))
+        return F.try_divide(self.total(c, n), self.count(c, n))
+
+    def deviation(self, c: str | Column, n: int) -> Column:
+        """Sample standard deviation of the non-NULL values in the last ``n`` rows."""
+        if n <= SHORT_WINDOW:
+            return F.stddev_samp(col(c)).over(self.frame(-(n - 1)))
+        size, mean, spread = (self._parts(f(col(c)), n) for f in (F.count, F.avg, F.var_pop))
+        both = size[0] * size[1] * (mean[0] - mean[1]) * (mean[0] - mean[1]) / (size[0] + size[1])
+        squares = add_nullable(size[0] * spread[0], size[1] * spread[1]) + F.coalesce(both, F.lit(0.0))
+        count = add_nullable(*size)
+        return F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+    def highest(self, c: str | Column, n: int, gap: int = 0) -> Column:
+        """Largest value of the ``n`` rows that end ``gap`` rows before the current one."""
+        if n <= SHORT_WINDOW:
+            return F.max(col(c)).over(self.frame(-(n - 1) - gap, -gap))
+        return F.greatest(*self._parts(F.max(col(c)), n, gap))
+
+    def lowest(self, c: str | Column, n: int, gap: int = 0) -> Column:
+        """Smallest value of the ``n`` rows that end ``gap`` rows before the current one."""
+        if n <= SHORT_WINDOW:
+            return F.min(col(c)).over(self.frame(-(n - 1) - gap, -gap))
+        return F.least(*self._parts(F.min(col(c)), n, gap))
+
     def finish(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("_copy") == 0).drop("_copy", "_blk")
 

@@ -30,14 +30,14 @@ def compare_sign(lhs: Column, rhs: Column, *, below_buys: bool) -> Column:
 
 def mean_reversion(b: Blocked, n: int, p_units: str) -> Column:
     """Buy below, sell above the mean of the last up to ``n`` prices (current included)."""
-    s = F.sum(col(p_units)).over(b.frame(-(n - 1)))
+    s = b.total(p_units, n)
     cnt = F.least(F.col(b.rn), F.lit(n))
     return compare_sign(cnt * col(p_units), s, below_buys=True)
 
 
 def windowed_mean_trend(b: Blocked, n: int, p_units: str) -> Column:
     """Buy above, sell below the mean of the last ``n`` prices; 0 until the window fills."""
-    s = F.sum(col(p_units)).over(b.frame(-(n - 1)))
+    s = b.total(p_units, n)
     sig = compare_sign(F.lit(n) * col(p_units), s, below_buys=False)
     return F.when(F.col(b.rn) >= n, sig).otherwise(F.lit(0))
 

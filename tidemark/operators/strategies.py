@@ -92,7 +92,7 @@ def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[St
             cols.append(sig.windowed_mean_trend(b, p.get("window", 20), "_p").alias(f"sig_{i}"))
         else:
             raise ValueError(f"unknown strategy kind {s.kind!r}")
-    return b.finish(b.df.select("*", *cols)).drop("_p")
+    return b.finish(b.select("*", *cols)).drop("_p")
 
 
 def signal_rows(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strategy],

@@ -20,7 +20,7 @@ def sweep_zscore(series: DataFrame, windows: tuple[int, ...], thresholds: tuple[
     settings that earn the same compare as equal."""
     grid = [(w, k) for w in windows for k in thresholds]
     b = blocked(series.withColumn("_p", units("price", decimals)), halo=max(windows) - 1)
-    signals = b.finish(b.df.select("*", *(zscore_reversion(b, w, k, "_p").cast("long").alias(f"s{i}") for i, (w, k) in enumerate(grid))))
+    signals = b.finish(b.select("*", *(zscore_reversion(b, w, k, "_p").cast("long").alias(f"s{i}") for i, (w, k) in enumerate(grid))))
     sums = signals.groupBy("symbol").agg(F.max_by("_p", "rn").alias("last"), *(
         F.struct(F.count_if(F.col(f"s{i}") != 0).alias("trades"), F.sum(f"s{i}").alias("net"), F.sum(F.col(f"s{i}") * F.col("_p")).alias("spent")).alias(f"r{i}")
         for i in range(len(grid))))

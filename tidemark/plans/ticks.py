@@ -81,19 +81,19 @@ def tick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """Per symbol, price minus the price ``k`` rows earlier."""
     b = blocked(_series(spark, data_dir), halo=k)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.price_change(b, k=k).alias("change")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.price_change(b, k=k).alias("change")))
 
 
 def sma(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol, mean of the last ``n`` prices; NULL on the first n-1 rows."""
     b = blocked(_series(spark, data_dir), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.sma(b, n).alias("sma")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.sma(b, n).alias("sma")))
 
 
 def sma_partial(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Per symbol, mean of up to the last ``n`` prices, defined from the first row."""
     b = blocked(_series(spark, data_dir), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.sma(b, n, full=False).alias("sma")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.sma(b, n, full=False).alias("sma")))
 
 
 def expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,44 +105,45 @@ def expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_std(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol, sample deviation of the last ``n`` prices; NULL on the first n-1 rows."""
     b = blocked(_series(spark, data_dir), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_std(b, n).alias("std")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_std(b, n).alias("std")))
 
 
 def rolling_zscore(spark: SparkSession, data_dir: str, n: int = 20, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, (price - mean) / population deviation over the last ``n`` prices."""
     b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z")))
 
 
 def price_channel(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol, high and low of the previous ``n`` prices, current excluded."""
     b = blocked(_series(spark, data_dir), halo=n)
     high, low = ind.price_channel(b, n)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", high.alias("high"), low.alias("low")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", high.alias("high"), low.alias("low")))
 
 
 def _returns_block(spark: SparkSession, data_dir: str, n: int):
     b = blocked(_series(spark, data_dir), halo=n)
-    return b, b.df.withColumn("ret", ind.simple_return(b))
+    b.df = b.df.withColumn("ret", ind.simple_return(b))
+    return b
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol, sample deviation of the last ``n`` returns, current included."""
-    b, d = _returns_block(spark, data_dir, n)
-    return b.finish(d.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_volatility(b, n).alias("vol")))
+    b = _returns_block(spark, data_dir, n)
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_volatility(b, n).alias("vol")))
 
 
 def rolling_sharpe(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol, mean / sample deviation of the last ``n`` returns times sqrt(252)."""
-    b, d = _returns_block(spark, data_dir, n)
-    return b.finish(d.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_sharpe(b, n).alias("sharpe")))
+    b = _returns_block(spark, data_dir, n)
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_sharpe(b, n).alias("sharpe")))
 
 
 def rolling_metrics_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per symbol and tick: return, n-row mean, n-row sample deviation and n-row
     annualised Sharpe of returns, all from one sort of each block."""
-    b, d = _returns_block(spark, data_dir, n)
-    return b.finish(d.select(*SERIES_COLS, "_copy", "_blk", "ret",
+    b = _returns_block(spark, data_dir, n)
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", "ret",
                              ind.sma(b, n).alias("rolling_ma"),
                              ind.rolling_std(b, n).alias("rolling_std"),
                              ind.rolling_sharpe(b, n).alias("rolling_sharpe")))
@@ -173,14 +174,14 @@ def _running_sums(spark: SparkSession, data_dir: str, decimals: int = strat.PRIC
 def mean_reversion_signal(spark: SparkSession, data_dir: str, n: int = 5, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy below and sell above the mean of the last up to ``n`` prices."""
     b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.mean_reversion(b, n, "_p").alias("signal")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", sig.mean_reversion(b, n, "_p").alias("signal")))
 
 
 def momentum_signal(spark: SparkSession, data_dir: str, window: int = 3) -> DataFrame:
     """Per symbol, buy above / sell below the price ``window - 1`` rows earlier, from
     row ``window + 1``."""
     b = blocked(_series(spark, data_dir), halo=window - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.momentum(b, window).alias("signal")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", sig.momentum(b, window).alias("signal")))
 
 
 def expanding_mean_reversion(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
@@ -199,14 +200,14 @@ def windowed_mean_trend(spark: SparkSession, data_dir: str, n: int = 20, decimal
     """Per symbol, buy above / sell below the true mean of the last ``n`` prices; nothing
     until the window fills."""
     b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
-    return b.finish(b.df.select(*SERIES_COLS, "_copy", "_blk", sig.windowed_mean_trend(b, n, "_p").alias("signal")))
+    return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", sig.windowed_mean_trend(b, n, "_p").alias("signal")))
 
 
 def zscore_reversion(spark: SparkSession, data_dir: str, n: int = 20, k: float = 2.0, decimals: int = strat.PRICE_SCALE) -> DataFrame:
     """Per symbol, buy when the n-tick z-score is at most -k, sell when at least k,
     with a reason text."""
     b = blocked(_series(spark, data_dir).withColumn("_p", units("price", decimals)), halo=n - 1)
-    d = b.df.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z"),
+    d = b.select(*SERIES_COLS, "_copy", "_blk", ind.rolling_zscore(b, n, "_p").alias("z"),
                     sig.zscore_reversion(b, n, k, "_p").alias("signal"))
     d = d.withColumn("reason", sig.zscore_reason(F.col("signal"), F.col("z"), k))
     return b.finish(d)
@@ -217,7 +218,7 @@ def channel_breakout(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
     ticks, with a reason text."""
     b = blocked(_series(spark, data_dir), halo=n)
     s, high, low = sig.channel_breakout(b, n)
-    d = b.df.select(*SERIES_COLS, "_copy", "_blk", high.alias("high"), low.alias("low"), s.alias("signal"))
+    d = b.select(*SERIES_COLS, "_copy", "_blk", high.alias("high"), low.alias("low"), s.alias("signal"))
     d = d.withColumn("reason", sig.breakout_reason(F.col("signal"), F.col("high"), F.col("low")))
     return b.finish(d)
 
@@ -228,7 +229,7 @@ def moving_average_signal_variants(spark: SparkSession, data_dir: str, n: int =
     tick, one row per non-zero signal, with the short 'BUY SYM at PRICE' message."""
     s = _running_sums(spark, data_dir, decimals)
     b = blocked(s, halo=n - 1)
-    d = b.df.select(*SERIES_COLS, "_copy", "_blk",
+    d = b.select(*SERIES_COLS, "_copy", "_blk",
                     sig.expanding_mean_rule("rn", "_u", "_sum_u", reversion=True).alias("expanding"),
                     sig.mean_reversion(b, n, "_u").alias("windowed"))
     d = b.finish(d)
