@@ -39,6 +39,13 @@ def units(c: str | Column, scale: int) -> Column:
     return F.when(~fits, error).otherwise(F.round(scaled)).cast("long")
 
 
+def exact(c: str | Column) -> Column:
+    """A price as a decimal with twelve places, for sums and comparisons that must not
+    depend on the order of additions. Prices of any precision fit, such as closes adjusted
+    for splits; where they are equal up to that place they count as equal."""
+    return col(c).cast("decimal(24,12)")
+
+
 def safe_div(a: str | Column, b: str | Column) -> Column:
     """Division that gives NULL instead of failing or returning infinity on zero."""
     return F.try_divide(col(a), col(b))

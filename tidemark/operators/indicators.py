@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,44 +117,3 @@ def rsi_sums(close_units: str, n: int) -> tuple[Column, Column, Column]:
     losses = F.sum(F.greatest(-d, F.lit(0))).over(frame)
     ready = F.row_number().over(w) >= n
     return gains, losses, ready
-
-
-def ema_frame(pdf: pd.DataFrame, columns: dict[str, tuple[str, float]]) -> pd.DataFrame:
-    """Exponential means of one ticker's rows (already in date order).
-
-    ``columns`` maps an output name to (input column, span). ``alpha = 2/(span+1)``;
-    the first non-missing value starts the mean; a missing row carries the previous
-    value; after g missing rows the next value uses weight ``d = (1-alpha)^(g+1)`` on
-    the previous mean: ``y = (d*y_prev + alpha*x) / (d + alpha)``."""
-    for out, (src, span) in columns.items():
-        alpha = 2.0 / (span + 1.0)
-        keep = 1.0 - alpha
-        values = pdf[src].to_numpy(dtype="float64", na_value=float("nan"))
-        result = [float("nan")] * len(values)
-        y = None
-        gap = 0
-        for i, x in enumerate(values):
-            if x != x:  # missing value
-                if y is not None:
-                    gap += 1
-                result[i] = y if y is not None else float("nan")
-                continue
-            if y is None:
-                y = x
-            else:
-                d = keep ** (gap + 1)
-                y = (d * y + alpha * x) / (d + alpha)
-            gap = 0
-            result[i] = y
-        pdf[out] = result
-    return pdf
-
-
-def with_emas(df: DataFrame, key: str, order: str, columns: dict[str, tuple[str, float]],
-              out_schema: str) -> DataFrame:
-    """Add exponential means per ``key`` in ``order`` with one grouped pandas pass.
-    Each group is one ticker's daily series, bounded by the store's calendar."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        return ema_frame(pdf, columns)
-    return df.groupBy(key).applyInPandas(fn, schema=out_schema)

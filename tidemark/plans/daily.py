@@ -2,8 +2,7 @@
 distribution reports and the panel backtests.
 
 A ticker's daily series is bounded by the store's fixed calendar, so per-ticker windows
-and grouped pandas passes (exponential means) are safe; the work
-spreads over tickers.
+are safe; the work spreads over tickers.
 """
 
 from __future__ import annotations
@@ -13,16 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import safe_div, units
+from tidemark.functions.columns import exact, safe_div
+from tidemark.operators import exponential
 from tidemark.operators import indicators as ind
 from tidemark.operators.broker import trade_next_bar, trade_supplied_signals
+from tidemark.operators.exponential import exponential_mean
 from tidemark.operators.fills import shared_cash_fills
 from tidemark.operators.series import daily_series, daily_window, panel
 from tidemark.session import materialize
 from tidemark.tables import read_table
 
-CLOSE_SCALE = 4  # daily closes carry four decimals
-
 
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_closes")
@@ -85,31 +84,12 @@ def buy_and_hold(spark: SparkSession, data_dir: str, cash: float = 1_000_000.0)
 # ------------------------------------------------------------------ indicators
 def ema(spark: SparkSession, data_dir: str, span: int = 12) -> DataFrame:
     """Per ticker, exponential mean of closes (no warm-up, holding over gaps)."""
-    return ind.with_emas(_series(spark, data_dir), "ticker", "trade_date", {"ema": ("close", span)},
-                         "ticker string, trade_date date, close double, ema double")
-
-
-def _macd_frame(fast: int, slow: int, signal: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
-        pdf = ind.ema_frame(pdf, {"_f": ("close", fast), "_s": ("close", slow)})
-        pdf["line"] = pdf["_f"] - pdf["_s"]
-        pdf = ind.ema_frame(pdf, {"signal_line": ("line", signal)})
-        return pdf[["ticker", "trade_date", "close", "line", "signal_line"]]
-    return fn
-
-
-def macd_frame(series: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """MACD line (EMA fast - EMA slow of close) and its signal line (EMA of the line)
-    per ticker, in one grouped pass."""
-    return series.groupBy("ticker").applyInPandas(
-        _macd_frame(fast, slow, signal),
-        schema="ticker string, trade_date date, close double, line double, signal_line double")
+    return exponential_mean(_series(spark, data_dir), ["ticker"], "trade_date", "close", span, "ema")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, MACD line and signal line of daily closes."""
-    return macd_frame(_series(spark, data_dir))
+    return exponential.macd(_series(spark, data_dir), ["ticker"], "trade_date", "close")
 
 
 def macd_signal_rule(df: DataFrame) -> DataFrame:
@@ -119,14 +99,14 @@ def macd_signal_rule(df: DataFrame) -> DataFrame:
 
 def macd_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, +1 where the MACD line is above its signal line, -1 below."""
-    return macd_signal_rule(macd_frame(_series(spark, data_dir)))
+    return macd_signal_rule(macd(spark, data_dir))
 
 
 def rsi_frame(series: DataFrame, n: int = 14, low: int = 30, high: int = 80) -> DataFrame:
     """RSI with simple n-row sums of gains and losses, plus crossing signals: buy when
     RSI falls below ``low`` from at or above it, sell when it rises above ``high``.
     Thresholds are tested exactly on the integer sums."""
-    s = series.withColumn("_u", units("close", CLOSE_SCALE))
+    s = series.withColumn("_u", exact("close"))
     gains, losses, ready = ind.rsi_sums("_u", n)
     s = s.withColumn("_g", F.when(ready, gains)).withColumn("_l", F.when(ready, losses))
     tot = F.col("_g") + F.col("_l")
@@ -154,7 +134,7 @@ def ma_crossover_frame(series: DataFrame, fast: int = 20, slow: int = 50) -> Dat
     """Fast and slow simple means (NULL unless full) and the level signal
     (+1 fast above slow, -1 below), compared exactly on integer sums."""
     w = daily_window()
-    u = units("close", CLOSE_SCALE)
+    u = exact("close")
     s = series.withColumn("_u", u)
     sf = F.sum("_u").over(w.rowsBetween(-(fast - 1), 0))
     ss = F.sum("_u").over(w.rowsBetween(-(slow - 1), 0))
@@ -317,7 +297,7 @@ def panel_strategy_comparison(spark: SparkSession, data_dir: str, cash: float =
 
     runs = [
         shifted(ma_crossover_frame(p), "ma_crossover"),
-        shifted(macd_signal_rule(macd_frame(p)), "macd"),
+        shifted(macd_signal_rule(exponential.macd(p, ["ticker"], "trade_date", "close")), "macd"),
         shifted(rsi_frame(p), "rsi"),
         shifted(breakout_frame(p), "volatility_breakout"),
     ]

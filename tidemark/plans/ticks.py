@@ -16,6 +16,7 @@ from tidemark.operators import indicators as ind
 from tidemark.operators import risk
 from tidemark.operators import signals as sig
 from tidemark.operators import strategies as strat
+from tidemark.operators.exponential import exponential_mean, macd, reach
 from tidemark.operators.series import (blocked, density_buckets, once_per_seq, running_totals,
                                        tick_series)
 from tidemark.session import materialize
@@ -121,6 +122,19 @@ def price_channel(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return b.finish(b.select(*SERIES_COLS, "_copy", "_blk", high.alias("high"), low.alias("low")))
 
 
+def tick_ema(spark: SparkSession, data_dir: str, span: float = 12) -> DataFrame:
+    """Per symbol, exponential mean of prices from the first tick on."""
+    b = blocked(_series(spark, data_dir), halo=reach(span))
+    return b.finish(exponential_mean(b.df, [*b.keys, "_blk"], "rn", "price", span, "ema").select(*SERIES_COLS, "_copy", "_blk", "ema"))
+
+
+def tick_macd(spark: SparkSession, data_dir: str, fast: float = 12, slow: float = 26, signal: float = 9) -> DataFrame:
+    """Per symbol, MACD line and signal line of tick prices."""
+    b = blocked(_series(spark, data_dir), halo=reach(max(fast, slow), signal))
+    d = macd(b.df, [*b.keys, "_blk"], "rn", "price", fast, slow, signal)
+    return b.finish(d.select(*SERIES_COLS, "_copy", "_blk", "line", "signal_line"))
+
+
 def _returns_block(spark: SparkSession, data_dir: str, n: int):
     b = blocked(_series(spark, data_dir), halo=n)
     b.df = b.df.withColumn("ret", ind.simple_return(b))
