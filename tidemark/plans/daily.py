@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import exact, safe_div
 from tidemark.operators import exponential
 from tidemark.operators import indicators as ind
+from tidemark.operators.adjusting import adjust_closes
 from tidemark.operators.broker import trade_next_bar, trade_supplied_signals
 from tidemark.operators.exponential import exponential_mean
 from tidemark.operators.fills import shared_cash_fills
@@ -152,6 +153,14 @@ def ma_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker", "trade_date", "close", "sma20", "sma50", "signal")
 
 
+def adjusted_signals(closes: DataFrame, splits: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Moving-average and RSI signals on closes adjusted for any splits and dividends (see
+    :func:`tidemark.operators.adjusting.adjust_closes`), beside the closes as traded."""
+    d = adjust_closes(closes, splits, dividends).withColumnRenamed("close", "raw_close").withColumn("close", F.col("adj_close"))
+    d = ma_crossover_frame(d).withColumnRenamed("signal", "ma_signal")
+    return rsi_frame(d).select("ticker", "trade_date", "raw_close", "adj_close", "ma_signal", F.col("signal").alias("rsi_signal"))
+
+
 def breakout_frame(series: DataFrame, lookback: int = 20) -> DataFrame:
     """Volatility breakout: r = close/previous - 1 (NULL next to a missing close), vol =
     sample deviation of the last ``lookback`` returns (NULL unless all present);
