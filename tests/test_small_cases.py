@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.tables import at, data_folder, tick_rows
 from tidemark.operators import portfolio as pf
 from tidemark.operators import risk
+from tidemark.operators.adjusting import adjust_closes
 from tidemark.plans import ingest, orders, portfolios, ticks
 
 
@@ -224,3 +225,31 @@ def test_fractions_that_cancel_close_the_position(spark):
     d = data_folder(spark, order_audit=log, accounts=[(1, "owner", "rsi", "{}", 0.0, at(0))])
     assert orders.average_cost(spark, d).where("order_id = 3").first().avg_price == 0.0
     assert orders.account_summary(spark, d).first().open_positions == 0
+
+
+def test_accounts_can_spend_all_they_have(spark):
+    """0.1 and 0.2 use up 0.3 exactly; the next purchase is too much."""
+    rows = [_audit_row(k, k, "EXECUTE", qty=1.0, price=p) for k, p in enumerate((0.1, 0.2, 0.01), 1)]
+    folder = data_folder(spark, order_audit=rows[:2], accounts=[(1, None, "rsi", "{}", 0.3, at(0))])
+    assert orders.account_limit_breaches(spark, folder).collect() == []
+    folder = data_folder(spark, order_audit=rows, accounts=[(1, None, "rsi", "{}", 0.3, at(0))])
+    assert [tuple(r) for r in orders.account_limit_breaches(spark, folder).collect()] == [(1, 3, "insufficient cash")]
+
+
+def test_small_quantities_count(spark):
+    folder = data_folder(spark, order_audit=[_audit_row(1, 1, "EXECUTE", qty=1e-8, price=100.0), _audit_row(2, 2, "EXECUTE", qty=0.1), _audit_row(3, 3, "EXECUTE", "SELL", qty=0.1)],
+                         accounts=[(1, None, "rsi", "{}", 0.0, at(0))])
+    assert [r.position for r in orders.running_ledger(spark, folder).orderBy("order_id").collect()] == [1e-8, 0.10000001, 1e-8]
+    assert orders.order_audit_replay(spark, folder).first().position == 1e-8
+    assert orders.account_summary(spark, folder).first().open_positions == 1
+
+
+def test_closes_adjusted_for_a_split_and_a_dividend(spark):
+    """A dividend of 1 on a close of 10 and a split on a day without trading; events outside
+    the closes change nothing."""
+    day = lambda k: dt.date(2024, 1, k)
+    closes = spark.createDataFrame([("A", day(k), p) for k, p in ((2, 20.0), (3, 10.0), (4, 9.0), (8, 3.0), (9, None))], "ticker string, trade_date date, close double")
+    splits = spark.createDataFrame([("A", day(6), 3), ("A", day(1), 7), ("A", day(20), 5), ("B", day(3), 2)], "ticker string, date date, ratio int")
+    dividends = spark.createDataFrame([("A", day(4), 1.0), ("A", day(1), 1.0)], "ticker string, date date, amount double")
+    got = [r.adj_close for r in adjust_closes(closes, splits, dividends).orderBy("trade_date").collect()]
+    assert got[:4] == pytest.approx([6.0, 3.0, 3.0, 3.0]) and got[4:] == [None]
