@@ -145,7 +145,14 @@ def test_late_file_is_kept_and_a_failing_sink_stops_alone(spark):
     sinks = feed.start_signal_sinks(spark, f"{folder}/feed", f"{folder}/log", f"{folder}/file/alerts", f"{folder}/sinks")
     ended = feed.await_all(sinks)
     assert ended["log"] is None and ended["alerts"] is not None
-    assert spark.read.parquet(f"{folder}/log").count() > 0
+    signals = spark.read.parquet(f"{folder}/log").count()
+    assert signals > 0
+
+    # With its place free again, the sink catches up on what it missed, and the log gets nothing twice.
+    os.remove(f"{folder}/file")
+    sinks = feed.start_signal_sinks(spark, f"{folder}/feed", f"{folder}/log", f"{folder}/file/alerts", f"{folder}/sinks", threshold=0.0)
+    assert set(feed.await_all(sinks).values()) == {None}
+    assert spark.read.parquet(f"{folder}/log").count() == spark.read.parquet(f"{folder}/file/alerts").count() == signals
 
 
 def _fills_loop(rows, cash0, fee, qty):
