@@ -82,14 +82,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     """Write ``pages`` (``page_id`` unique, ``url``, ``html``) as archives below ``path``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the largest
-    ``page_id`` is stored and the others revisit it. A null ``html`` is an empty payload.
+    ``page_id`` is stored and the others revisit it. A null ``html`` is an empty payload. A
+    page without a ``page_id`` is stored itself; repeated rows give a record each.
     The dictionary is trained on ``sample_rows`` pages; where they are too few or too
     short for one, archives have none."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     equal = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2("html", 256).alias("sha"))
     stored = equal.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = equal.join(stored, "sha").where("page_id != refers_to").select("page_id", "refers_to")
-    samples = [make_record(row.page_id, row.url, row.html.encode()[:1 << 14], None, date) for row in pages.limit(sample_rows).collect()]
+    revisits = equal.join(stored, "sha").where("page_id != refers_to").select("page_id", "refers_to").dropDuplicates(["page_id"])
+    starts = pages.select("page_id", "url", F.substring("html", 1, 1 << 14).alias("html")).limit(sample_rows)
+    samples = [make_record(row.page_id, row.url, row.html.encode("utf-8", "surrogatepass"), None, date) for row in starts.collect()]
     try:
         dictionary = zstandard.train_dictionary(1 << 14, samples).as_bytes() if samples else b""
     except zstandard.ZstdError:
@@ -121,7 +123,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for record in read_frames(archive.as_buffer()):
                     headers, payload = parse_record(record)
-                    own, other = (x and int(x[len("<urn:page:"):-1]) for x in (headers["WARC-Record-ID"], headers.get("WARC-Refers-To")))
+                    own, other = (int(x[len("<urn:page:"):-1]) if x and x != "<urn:page:None>" else None for x in (headers["WARC-Record-ID"], headers.get("WARC-Refers-To")))
                     rows.append((own, headers.get("WARC-Target-URI"), int(headers["X-Payload-Length"]), headers["WARC-Payload-Digest"][5:], headers["WARC-Type"], other,
                                  payload if other is None else None))
                     if len(rows) == 256:
