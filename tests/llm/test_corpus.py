@@ -143,6 +143,34 @@ def test_mix_meets_targets_within_caps(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs, weight).collect()))
 
 
+@pytest.mark.parametrize("texts", [3, 10, 60, 300])
+def test_small_sources_come_near_their_targets(spark, texts):
+    """Twelve sources of a few texts each, of very different lengths: to 5% as near as any
+    choice of texts to repeat."""
+    rng = random.Random(texts)
+    sizes = [rng.choice((1, 5, 20, 90, 400)) + k % 7 for k in range(12 * texts)]
+    docs = table(spark, [" ".join(["w"] * n) for n in sizes], source=[f"s{k % 12}" for k in range(len(sizes))])
+    rows = mix_sources(docs, F.element_at(F.array(F.lit(3.0), F.lit(1.0), F.lit(2.0)), (F.col("rank") % 3 + 1).cast("int"))).collect()
+    assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(sizes))
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        target, whole = own[0].target, int(own[0].target // own[0].source_size)
+        assert all(r.repeats in (whole, whole + 1) and r.repeats <= 2 for r in own)
+        sums = {whole * own[0].source_size}
+        for r in own if texts <= 10 else ():
+            sums |= {x + r["size"] for x in sums}
+        best = min(abs(x - target) for x in sums) if texts <= 10 else 0
+        assert abs(sum(r.taken for r in own) - target) <= best + 0.05 * target
+
+
+def test_archives_hold_repeated_rows_and_pages_without_a_number(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "same"), (2, "v", "same"), (None, "w", "same"), (None, "w", None), (3, "x", "other")], "page_id long, url string, html string")
+    path = output_dir(spark, "repeated-archives")
+    write_archives(pages, path)
+    got = sorted((str(r.page_id), r.record_type, r.refers_to, r.payload_bytes) for r in read_archives(spark, path).collect())
+    assert got == [("1", "revisit", 2, 4), ("1", "revisit", 2, 4), ("2", "response", None, 4), ("3", "response", None, 5), ("None", "response", None, 0), ("None", "response", None, 4)]
+
+
 def test_quality_measures(spark):
     texts = ["a b c a b c\nx # $\nx # $\n\n", " ".join(prose(60)), " ".join(["say it again"] * 30), None, ""]
     got = {r.doc_id: r for r in judge(table(spark, texts)).collect()}

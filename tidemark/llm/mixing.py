@@ -24,6 +24,7 @@ from tidemark.llm.tables import written
 WORD = r"[^\x20\x09-\x0D]+"
 _RANGES = 1024
 _LARGE = 64
+_TRIES = 32
 
 
 def word_count(text: str | Column) -> Column:
@@ -61,6 +62,25 @@ def _marks(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     return marks.select("source_key", "mark")
 
 
+def _large_again(texts: DataFrame) -> DataFrame:
+    """Which of each source's large texts are taken once more: ``source_key, given, taken``.
+
+    A source has 64 of them at most. They are gone through in ``_TRIES`` seeded orders, where
+    each is taken that brings the sum nearer to their part; the nearest outcome counts."""
+    lists = texts.groupBy("source_key").agg(F.collect_list(F.struct("draw", "doc_id", "size")).alias("texts"), (F.first("part") * F.sum("size")).alias("room"))
+    name = lambda x: F.struct(x["draw"], x["doc_id"])
+
+    def tried(salt: Column) -> Column:
+        order = F.sort_array(F.transform("texts", lambda x: F.struct(F.xxhash64(salt, x["draw"]).alias("order"), x["draw"], x["doc_id"], x["size"])))
+        start = F.struct(F.col("room").alias("left"), F.slice(F.transform("texts", name), 1, 0).alias("taken"))
+        take = lambda got, x: F.struct((got["left"] - x["size"]).alias("left"), F.concat(got["taken"], F.array(name(x))).alias("taken"))
+        return F.aggregate(order, start, lambda got, x: F.when(x["size"] < 2 * got["left"], take(got, x)).otherwise(got),
+                           lambda got: F.struct(F.abs(got["left"]).alias("off"), got["left"].alias("left"), got["taken"].alias("taken")))
+
+    best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(_TRIES)), tried))
+    return lists.withColumn("best", best).select("source_key", (F.col("room") - F.col("best.left")).alias("given"), "best.taken")
+
+
 def mix_sources(docs: DataFrame, weight: Column, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """How often each text of ``docs`` (``doc_id``, ``text``, ``source``) goes into a mix
     of ``share`` times all words.
@@ -83,16 +103,12 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.5, most: float
 
     sizes = sizes.join(sources, "source_key")
     large = F.col("size") * _LARGE >= F.col("source_size")
-    own = W.partitionBy("source_key")
-    drawn = sizes.where(large & (F.col("size") > 0)).select("source_key", "doc_id", "size", "part", "draw", F.sum("size").over(own.orderBy("draw", "doc_id")).alias("upto"), F.sum("size").over(own).alias("all"))
-    drawn = drawn.withColumn("again", F.col("upto") - F.col("size") / 2 <= F.col("part") * F.col("all"))
-    given = drawn.groupBy("source_key").agg(F.sum(F.when(F.col("again"), F.col("size")).otherwise(0)).alias("given"),
-                                            F.max(F.when(F.col("again"), F.struct("draw", "doc_id"))).alias("last"))
+    given = _large_again(sizes.where(large & (F.col("size") > 0)))
     wanted = written(sources.join(given, "source_key", "left").select(
-        "source_key", "last", (F.col("part") * F.col("source_size") - F.coalesce("given", F.lit(0))).alias("want")), "wanted")
-    marks = wanted.join(_marks(sizes.where(~large).select("source_key", "draw", "size"), wanted), "source_key").select("source_key", "mark", "last")
+        "source_key", "taken", (F.col("part") * F.col("source_size") - F.coalesce("given", F.lit(0))).alias("want")), "wanted")
+    marks = wanted.join(_marks(sizes.where(~large).select("source_key", "draw", "size"), wanted), "source_key").select("source_key", "mark", F.col("taken").alias("chosen"))
 
-    again = F.when(large, F.coalesce(F.struct("draw", "doc_id") <= F.col("last"), F.lit(False))).otherwise(F.col("draw") < F.col("mark"))
+    again = F.when(large, F.coalesce(F.array_contains("chosen", F.struct("draw", "doc_id")), F.lit(False))).otherwise(F.col("draw") < F.col("mark"))
     repeats = (F.col("whole") + F.when(F.col("part") > 0, again.cast("long")).otherwise(0)).cast("long")
     return sizes.join(marks, "source_key").withColumn("repeats", repeats).select(
         "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken"))
