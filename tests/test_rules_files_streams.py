@@ -50,6 +50,32 @@ def test_stateful_rule_matches_loop(spark):
         assert mine == want
 
 
+class Tally:
+    """A state that never forgets: the number of ticks so far."""
+
+    def __init__(self):
+        self.ticks = 0
+
+
+def _every_seventh(state, price, ts):
+    state.ticks += 1
+    return state, [("BUY", float(state.ticks), "seventh")] if state.ticks % 7 == 0 else []
+
+
+@pytest.mark.parametrize("rule", [TickRule(custom.DIP_BUYER.init, custom.DIP_BUYER.step, warm_up=20), TickRule(Tally, _every_seventh, warm_up=20),
+                                  TickRule(custom.DIP_BUYER.init, custom.DIP_BUYER.step, warm_up=0)], ids=["forgets", "remembers", "no warm-up"])
+def test_blocks_with_guessed_states_equal_one_pass(spark, rule):
+    series = {"A": (1, _walk(700, 11)), "B": (1000, _walk(45, 12)), "C": (2000, _walk(1, 13))}
+    d = data_folder(spark, ticks=[r for sym, (seq, prices) in series.items() for r in tick_rows(sym, prices, seq)])
+    spark.conf.set("tidemark.series.blockRows", "40")
+    try:
+        got = run_tick_rule(tick_series(spark.read.parquet(f"{d}/ticks.parquet")), rule).collect()
+    finally:
+        spark.conf.unset("tidemark.series.blockRows")
+    for sym, (seq, prices) in series.items():
+        assert sorted((r.seq - seq, r.action, r.qty) for r in got if r.symbol == sym) == _brute(prices, rule)
+
+
 def test_lookback_rule_blocks_equal_one_pass(spark):
     def step(state, price, ts):
         window = (state + [price])[-4:]
@@ -131,6 +157,19 @@ def test_stream_signals_equal_loop_across_restart(spark):
     assert got == want
 
 
+def test_replays_enter_the_table_once_however_late(spark):
+    folder = tempfile.mkdtemp(prefix="tidemark-replays-")
+    rows = [*tick_rows("A", _walk(30, 7), 1), ("B", None, 50, float("nan"), None, at(3))]
+    for part in (rows[:20], rows[5:], rows):
+        spark.createDataFrame(part + part[:2], feed.TICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+        # A new checkpoint each time: nothing but the table remembers the earlier ticks.
+        checkpoint = tempfile.mkdtemp(prefix="tidemark-replays-")
+        feed.ingest_ticks(feed.read_tick_stream(spark, f"{folder}/feed", 1), f"{folder}/ticks", checkpoint).awaitTermination()
+    got = spark.read.parquet(f"{folder}/ticks").collect()
+    assert sorted(r.seq for r in got) == [*range(1, 31), 50]
+    assert {r.seq: r.price for r in got}[50] is None
+
+
 def test_late_file_is_kept_and_a_failing_sink_stops_alone(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-late-")
     on_time, late = tick_rows("A", _walk(30, 7), 1), tick_rows("A", _walk(5, 8), 100)

@@ -164,6 +164,7 @@ class Blocked:
             raise ValueError("halo must not exceed block_rows")
         self.keys = list(keys)
         self.rn = rn
+        self.block_rows = block_rows
         pos = F.expr(f"({rn} - 1) % {block_rows}")
         blk = F.expr(f"({rn} - 1) div {block_rows}")
         if halo > 0:

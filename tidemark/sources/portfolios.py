@@ -7,8 +7,10 @@ has the empty path). Missing lists are empty; an owner is never inherited.
 
 Trees are expanded one level at a time: each level is one ``posexplode`` of the
 previous level's children, so a node never waits for its whole tree and no task
-holds more than one document's children at a time. The loop ends at the first empty
-level; the only driver-side work is that emptiness check.
+holds more than one document's children at a time. Each level is written once and both
+the next level and the result read it from there, so bodies are parsed once and the time
+grows with the depth. The loop ends at the first empty level; the only driver-side work is
+that emptiness check.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import json_object
+from tidemark.session import materialize
 
 _VARIANT_ARRAY = "array<variant>"
 
@@ -46,14 +49,14 @@ def _node_columns(node: str = "node") -> list:
 def node_variants(docs: DataFrame) -> DataFrame:
     """Every node of every parsed document: ``(doc_id, path, node)`` with ``node`` the
     node's VARIANT. Children that are not JSON objects are not nodes."""
-    level = docs.where(F.col("doc").isNotNull()).select(
-        "doc_id", F.array().cast("array<int>").alias("path"), F.col("doc").alias("node"))
+    level = materialize(docs.where(F.col("doc").isNotNull()).select(
+        "doc_id", F.array().cast("array<int>").alias("path"), F.col("doc").alias("node")))
     levels = [level]
     while True:
         child = level.select("doc_id", "path", F.posexplode(
             F.try_variant_get("node", "$.sub_portfolios", _VARIANT_ARRAY)).alias("_i", "_c"))
-        child = child.where(F.try_variant_get("_c", "$", "map<string,variant>").isNotNull()).select(
-            "doc_id", F.concat("path", F.array(F.col("_i").cast("int"))).alias("path"), F.col("_c").alias("node"))
+        child = materialize(child.where(F.try_variant_get("_c", "$", "map<string,variant>").isNotNull()).select(
+            "doc_id", F.concat("path", F.array(F.col("_i").cast("int"))).alias("path"), F.col("_c").alias("node")))
         if child.isEmpty():
             break
         levels.append(child)
