@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tidemark.llm.language_id import identify_languages, learn_profiles
 from tidemark.llm.licenses import find_licenses
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, find_personal_data, mask_personal_data, mask_text, text_spans, trained_weights
-from tidemark.llm.quality_rules import judge
+from tidemark.llm.quality_rules import host_rates, judge
 from tidemark.llm.suffix_dedup import repeated_passages
 from tidemark.llm.transcripts import format_turns, learn_model
 from tidemark.llm.warc import read_archives, write_archives
@@ -179,6 +180,36 @@ def test_quality_measures(spark):
     assert got[2].n_repeat_words == 90 and got[3].n_words == 0
 
 
+def _measures(text):
+    """The measures of a text, counted one by one."""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+    runs = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+    often = Counter(runs)
+    repeated = {at for k, run in enumerate(runs) if often[run] > 1 for at in range(k, k + 3)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_measures_match_plain_counts(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(["a", "b", "a b", "#", "<", " ", "\n", "\t", "\r", "\x0b", "\u00a0", "\u2028", "\U0001f600", "é"]) + rng.choice(["", " "]) for _ in range(rng.randrange(120)))
+             for _ in range(300)]
+    got = {r.doc_id: r for r in judge(table(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        assert tuple(got[k])[1:6] == _measures(text), repr(text)
+        assert got[k].base_failed == (got[k].n_words < 50 or 100 * got[k].n_repeat_words > 50 * got[k].n_words)
+
+
+def test_rates_of_tiny_hosts_are_drawn_to_the_mean(spark):
+    """Hosts of one text each differ by chance only; large ones keep the rate they have."""
+    rates = lambda rows: {r.host: r.bad for r in host_rates(spark.createDataFrame(rows, "host string, n long, bad long")).collect()}
+    tiny = rates([(f"h{k}", 1, int(k % 10 == 0)) for k in range(500)])
+    assert all(abs(rate - 0.1) < 0.01 for rate in tiny.values())
+    mixed = rates([("good", 10_000, 100), ("bad", 10_000, 9_000), *((f"h{k}", 1, k % 2) for k in range(100))])
+    assert abs(mixed["good"] - 0.01) < 0.01 and abs(mixed["bad"] - 0.9) < 0.01 and max(mixed[f"h{k}"] for k in range(100)) < 0.8
+    assert rates([("none", 5, 0), ("nor here", 3, 0)]) == {"none": 0.0, "nor here": 0.0} and rates([("all", 4, 4)]) == {"all": 1.0}
+
+
 def test_languages_of_unseen_texts(spark):
     make = lambda letters: " ".join("".join(RNG.choice(letters) for _ in range(5)) for _ in range(40))
     rows = [(k, make("aeilmnoç" if k % 2 else "bdkrstuw"), "xx" if k % 2 else "yy") for k in range(60)]

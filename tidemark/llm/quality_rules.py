@@ -25,6 +25,8 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 50 * n_words",
     "symbols": "100 * n_symbols > 10 * n_words",
 }
+#: Texts that a prior weighs at most.
+MOST_STRENGTH = 1e6
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -69,15 +71,25 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def host_rates(broken: DataFrame) -> DataFrame:
     """Shrunken rate of every host (``host``, ``n`` texts) for the rules whose broken
-    counts the other columns hold. The beta prior of a rule has the mean and the variance
-    of the hosts' own rates; hosts that hardly differ are drawn together strongly."""
+    counts the other columns hold.
+
+    A rule's beta prior has the rate of all texts as its mean. Its strength comes from how
+    far the hosts' rates lie apart, weighted by their texts, less what chance alone brings
+    about: hosts that differ no more than that are drawn together fully."""
     rules = [c for c in broken.columns if c not in ("host", "n")]
-    rate = lambda rule: F.col(rule) / F.col("n")
-    found = broken.agg(*(f(rate(rule)).alias(f"{name}_{rule}") for rule in rules for name, f in (("mean", F.mean), ("spread", F.var_pop)))).first()
+    n = F.col("n").cast("double")
+    sums = broken.agg(F.count("*").alias("hosts"), F.sum(n).alias("texts"), F.sum(n * n).alias("squares"),
+                      *(f.alias(f"{name}_{rule}") for rule in rules for name, f in (("broken", F.sum(rule)), ("apart", F.sum(F.col(rule) * F.col(rule) / n))))).first()
     columns = []
     for rule in rules:
-        mean, spread = found[f"mean_{rule}"] or 0.0, found[f"spread_{rule}"] or 0.0
-        strength = min(1e6, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 1.0
+        mean, strength = 0.0, MOST_STRENGTH
+        if sums.texts:
+            mean = sums[f"broken_{rule}"] / sums.texts
+            apart, chance = sums[f"apart_{rule}"] - sums.texts * mean**2, (sums.hosts - 1) * mean * (1 - mean)
+            room = (sums.texts - sums.squares / sums.texts) * mean * (1 - mean) - chance
+            # The share of the variance that lies between hosts is 1 / (strength + 1).
+            if apart > chance and room > 0:
+                strength = min(MOST_STRENGTH, max(1.0, room / (apart - chance) - 1))
         columns.append(((F.col(rule) + F.lit(mean * strength)) / (F.col("n") + F.lit(strength))).alias(rule))
     return broken.select("host", *columns)
 
