@@ -253,3 +253,14 @@ def test_closes_adjusted_for_a_split_and_a_dividend(spark):
     dividends = spark.createDataFrame([("A", day(4), 1.0), ("A", day(1), 1.0)], "ticker string, date date, amount double")
     got = [r.adj_close for r in adjust_closes(closes, splits, dividends).orderBy("trade_date").collect()]
     assert got[:4] == pytest.approx([6.0, 3.0, 3.0, 3.0]) and got[4:] == [None]
+
+
+def test_deep_portfolio_tree(spark):
+    body = {"name": "leaf", "positions": [{"symbol": "A", "quantity": 2, "price": 3}]}
+    for depth in range(24, -1, -1):
+        body = {"name": f"level {depth}", "sub_portfolios": [7, body]}
+    d = data_folder(spark, portfolio_docs=[(1, at(0), json.dumps(body))])
+    nodes = portfolios.portfolio_tree_load(spark, d).collect()
+    assert len(nodes) == 26 and max(r.depth for r in nodes) == 25
+    held = portfolios.portfolio_holdings(spark, d).collect()
+    assert [(list(r.path), r.value) for r in held] == [([1] * 25, 6.0)]
