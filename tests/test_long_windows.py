@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import Blocked
+from tidemark.operators.signals import zscore_reversion
 
 NAMES = ["total", "count", "mean", "deviation", "highest", "lowest", "before"]
 
@@ -40,3 +41,10 @@ def test_exact_totals_of_whole_numbers(spark):
     b = Blocked(d, ["k"], halo=999, block_rows=1024)
     got = b.finish(b.select("*", b.total("v", 1000).alias("t"))).where("rn >= 1000").selectExpr("max(abs(t - 1000 * v + 499500 * 1000000000000))").first()[0]
     assert got == 0
+
+
+def test_a_window_is_worked_out_once_however_often_a_rule_uses_it(spark):
+    b = Blocked(spark.createDataFrame([("a", 1, 100)], "k string, rn long, p long"), ["k"], halo=4)
+    signals = b.select("rn", *(zscore_reversion(b, 5, k, "p").alias(f"s{i}") for i, k in enumerate((1.0, 1.5, 2.0))))
+    # The sum of the prices and that of their squares.
+    assert signals._jdf.queryExecution().analyzed().toString().count("windowspecdefinition(") == 2

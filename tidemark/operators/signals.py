@@ -55,18 +55,23 @@ def momentum(b: Blocked, window: int, price: str = "price") -> Column:
     return F.when(F.col(b.rn) >= window + 1, sig).otherwise(F.lit(0))
 
 
-def zscore_reversion(b: Blocked, n: int, k: float, p_units: str) -> Column:
-    """Buy when z <= -k, sell when z >= k, z over the last ``n`` prices with population
-    deviation; nothing on partial windows or a zero deviation.
+def zscore_side(num: Column, disp: Column, k: float) -> Column:
+    """+1 when z <= -k, -1 when z >= k, else 0, from the exact moments of a full window (see
+    :func:`tidemark.operators.indicators.window_moments`); 0 where they are NULL.
 
     z <= -k  <=>  n*P - S < 0  and  (n*P - S)^2 >= k^2 (n*Q - S^2), all in integers."""
     if k <= 0:
         raise ValueError("k must be positive")
-    num, disp, _ = window_moments(b, n, p_units)
     above, below = Fraction(str(k)).as_integer_ratio()
-    far = F.lit(below**2) * num * num >= F.lit(above**2) * disp
-    ready = (F.col(b.rn) >= n) & (disp > 0)
-    return F.when(ready & far & (num < 0), F.lit(1)).when(ready & far & (num > 0), F.lit(-1)).otherwise(F.lit(0))
+    far = (disp > 0) & (F.lit(below**2) * num * num >= F.lit(above**2) * disp)
+    return F.when(far, -F.signum(num).cast("int")).otherwise(F.lit(0))
+
+
+def zscore_reversion(b: Blocked, n: int, k: float, p_units: str) -> Column:
+    """Buy when z <= -k, sell when z >= k, z over the last ``n`` prices with population
+    deviation; nothing on partial windows or a zero deviation."""
+    num, disp, _ = window_moments(b, n, p_units)
+    return F.when(F.col(b.rn) >= n, zscore_side(num, disp, k)).otherwise(F.lit(0))
 
 
 def channel_breakout(b: Blocked, n: int, price: str = "price") -> tuple[Column, Column, Column]:
