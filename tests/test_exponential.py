@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import data_folder, tick_rows
+from tidemark.operators.series import blocked
 from tidemark.operators.exponential import exponential_mean
 from tidemark.plans import ticks
 
@@ -42,3 +43,10 @@ def test_busy_symbol_in_blocks_equals_one_series(spark):
         spark.conf.unset("tidemark.series.blockRows")
     for got, want in ((ema, price.ewm(span=12, adjust=False).mean()), (macd.line, line), (macd.signal_line, line.ewm(span=9, adjust=False).mean())):
         assert (got - want).abs().max() < 1e-8
+
+
+def test_a_busy_symbol_is_spread_over_blocks(spark):
+    """A task sorts its blocks several times, so a block holds a small part of a busy symbol."""
+    series = spark.range(1, 1_000_001).selectExpr("'a' AS symbol", "id AS rn")
+    sizes = [r["count"] for r in blocked(series, halo=700).df.groupBy("_blk").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 250_700

@@ -130,7 +130,7 @@ def tick_ema(spark: SparkSession, data_dir: str, span: float = 12) -> DataFrame:
 
 def tick_macd(spark: SparkSession, data_dir: str, fast: float = 12, slow: float = 26, signal: float = 9) -> DataFrame:
     """Per symbol, MACD line and signal line of tick prices."""
-    b = blocked(_series(spark, data_dir), halo=reach(max(fast, slow), signal))
+    b = blocked(_series(spark, data_dir).select(*SERIES_COLS, "rn"), halo=reach(max(fast, slow), signal))
     d = macd(b.df, [*b.keys, "_blk"], "rn", "price", fast, slow, signal)
     return b.finish(d.select(*SERIES_COLS, "_copy", "_blk", "line", "signal_line"))
 
