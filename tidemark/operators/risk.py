@@ -26,7 +26,28 @@ def tick_returns(series: DataFrame) -> DataFrame:
     return b.finish(b.df.withColumn("ret", simple_return(b)))
 
 
-def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: str = "var") -> DataFrame:
+#: Bands to each doubling of a value's size.
+BANDS = 16
+
+
+def _near_quantile(d: DataFrame, keys: list[str], q: float) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``d`` (keys, ``_v``) whose value may be a key's ``q`` quantile, and per key
+    its number of rows ``_n`` and of those left out ``_below`` the kept ones. Values are
+    counted in narrow bands of like size; those with a wanted rank are kept whole."""
+    # Zero has no logarithm and lies between the bands of negative and positive values.
+    band = F.coalesce(F.signum("_v") * (F.rint(F.log2(F.abs("_v")) * BANDS) + F.lit(2000.0 * BANDS)), F.lit(0.0))
+    counts = d.groupBy(*keys, band.alias("_band")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys)
+    end = F.sum("_c").over(w.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0))
+    counts = counts.select(*keys, "_band", (end - F.col("_c")).alias("_start"), end.alias("_end"), F.sum("_c").over(w).alias("_n"))
+    pos = F.lit(q) * (F.col("_n") - 1)
+    wanted = counts.where((F.floor(pos) < F.col("_end")) & (F.ceil(pos) >= F.col("_start"))).groupBy(*keys).agg(
+        F.first("_n").alias("_n"), F.min("_start").alias("_below"), F.min("_band").alias("_from"), F.max("_band").alias("_to")).checkpoint()
+    kept = d.join(F.broadcast(wanted), keys).where(band.between(F.col("_from"), F.col("_to"))).select(*keys, "_v")
+    return kept, wanted.select(*keys, "_n", "_below")
+
+
+def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: str = "var", stored: bool = False) -> DataFrame:
     """Per key, the exact ``q`` quantile of ``v`` (NULL and NaN ignored) with linear
     interpolation between the order statistics at ``floor`` and ``ceil`` of
     ``q * (n - 1)``, as ``percentile`` and ``quantile_cont`` define it.
@@ -38,8 +59,13 @@ def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: s
     their partition number, so both uses below see the same partitions. The count per
     (partition, key) gives each partition's rank offset within its key; running counts
     inside a partition give the ranks of a value, and only the values at the two wanted
-    ranks per key are kept."""
+    ranks per key are kept.
+
+    ``stored`` says that ``values`` are cheap to read twice: a first reading then finds the
+    few values near the quantile, and only those are sorted."""
     d = values.where(F.col(v).isNotNull() & ~F.isnan(v)).select(*keys, F.col(v).cast("double").alias("_v"))
+    if stored:
+        d, left_out = _near_quantile(d, keys, q)
     d = d.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
     parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = d.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
@@ -49,6 +75,8 @@ def exact_quantile(values: DataFrame, keys: list[str], v: str, q: float, name: s
         "_pid", *keys, "_c",
         F.coalesce(F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_c").over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    if stored:
+        offsets = offsets.drop("_n").join(F.broadcast(left_out), keys).withColumn("_off", F.col("_off") + F.col("_below"))
     pos = F.lit(q) * (F.col("_n") - 1)
     offsets = offsets.select("_pid", *keys, "_off", F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
                              (pos - F.floor(pos)).alias("_frac"), "_c")

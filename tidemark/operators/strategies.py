@@ -69,10 +69,14 @@ FEED_STRATEGIES = (zscore(5, 1.0, 10.0), breakout(3, 5.0))
 
 
 def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[Strategy],
-                   decimals: int = PRICE_SCALE) -> DataFrame:
+                   decimals: int = PRICE_SCALE, blocks: bool = False) -> DataFrame:
     """The tick series with one ``sig_<i>`` column per strategy (and ``z_<i>``,
-    ``high_<i>``, ``low_<i>`` where the rule has them) computed in one blocked pass."""
-    halo = max([s.halo for s in strategies] + [0])
+    ``high_<i>``, ``low_<i>`` where the rule has them) computed in one blocked pass.
+
+    With ``blocks`` it also has each tick's price in whole units ``_p``, that of the tick
+    before ``_p0`` (NULL on a symbol's first) and the tick's block ``_blk``. Rows lie together
+    by symbol and block, so running totals split by block need no other shuffle."""
+    halo = max([s.halo for s in strategies] + [int(blocks)])
     b = blocked(series.withColumn("_p", units("price", decimals)), halo=halo)
     cols = []
     for i, s in enumerate(strategies):
@@ -92,6 +96,8 @@ def signal_columns(series: DataFrame, strategies: tuple[Strategy, ...] | list[St
             cols.append(sig.windowed_mean_trend(b, p.get("window", 20), "_p").alias(f"sig_{i}"))
         else:
             raise ValueError(f"unknown strategy kind {s.kind!r}")
+    if blocks:
+        return b.select("*", b.lag("_p").alias("_p0"), *cols).where(F.col("_copy") == 0).drop("_copy")
     return b.finish(b.select("*", *cols)).drop("_p")
 
 

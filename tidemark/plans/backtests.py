@@ -8,6 +8,7 @@ bucket, so neither a busy symbol nor the single shared account lands in one task
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tidemark.operators import risk
 from tidemark.operators import strategies as strat
 from tidemark.operators.compounding import running_product_peak
 from tidemark.operators.sweeps import sweep_zscore
-from tidemark.operators.series import Blocked, blocked, density_buckets, running_totals, tick_series
+from tidemark.operators.series import blocked, density_buckets, running_totals, tick_series
 from tidemark.session import materialize, output_dir
 from tidemark.tables import read_table
 
@@ -123,40 +124,38 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
     ``out_dir``; returns return, Sharpe, drawdown, VaR and shortfall per (strategy, symbol)."""
     folder = output_dir(spark, "tick_backtest_report", out_dir)
     runs = [strat.mean_reversion(5, 10.0), strat.momentum(3, 10.0)]
-    wide = strat.signal_columns(_series(spark, data_dir), runs, decimals)
+    wide = strat.signal_columns(tick_series(read_table(spark, data_dir, "ticks"), volume=False), runs, decimals, blocks=True)
     # Balances are kept in whole price units (cents by default; sizes are whole too), so
     # an account whose equity returns to exactly zero gives an undefined return rather
     # than a huge one from rounding noise.
-    wide = wide.withColumn("_pc", units("price", decimals))
-    sums = {}
+    # Everything below reads these rows several times, block by block. Stored rows keep their
+    # place, so none of it shuffles the ticks again.
+    wide = wide.persist(StorageLevel.DISK_ONLY)
+    wide.count()
+    sums, equity = {}, []
     for i in range(len(runs)):
-        wide = wide.withColumn(f"dq_{i}", F.col(f"sig_{i}").cast("long") * F.lit(10))
-        sums[f"pos_{i}"] = f"dq_{i}"
-        sums[f"flow_{i}"] = F.col(f"dq_{i}") * F.col("_pc")
-    keep = ["symbol", "ts", "seq", "price", "rn", "_pc"] + [c for i in range(len(runs)) for c in (f"sig_{i}", f"dq_{i}")]
-    d = density_buckets(materialize(wide.select(*keep)), ["symbol"], "ts", target_rows=_target(spark))
-    d = running_totals(d, ["symbol"], ["ts", "seq"], "_bucket", sums=sums)
-    items = [F.struct(F.lit(r.name).alias("strategy"), F.col(f"sig_{i}").alias("signal"),
-                      F.col(f"dq_{i}").cast("double").alias("dq"), F.col(f"pos_{i}").alias("_pos"),
-                      (-F.col(f"flow_{i}")).alias("_cash_c")) for i, r in enumerate(runs)]
-    long = d.select("symbol", "ts", "seq", "price", "_pc", "rn", "_bucket", F.inline(F.array(*items)))
-    long = long.withColumn("_equity_c", F.col("_cash_c") + F.col("_pos") * F.col("_pc")) \
-        .withColumn("position", F.col("_pos").cast("double")) \
-        .withColumn("cash", F.col("_cash_c") / F.lit(10.0**decimals)) \
-        .withColumn("equity", F.col("_equity_c") / F.lit(10.0**decimals))
-    long = materialize(long)
-
-    b = Blocked(long, ["strategy", "symbol"], rn="rn", halo=1,
-                block_rows=int(spark.conf.get("tidemark.series.blockRows", "1000000")))
-    r = F.coalesce(safe_div(F.col("_equity_c"), b.lag("_equity_c")) - F.lit(1.0), F.lit(0.0))
-    curve = b.finish(b.df.withColumn("r", r))
-    curve = curve.withColumn("_f", F.lit(1.0) + F.col("r"))
-    curve = running_product_peak(curve, ["strategy", "symbol"], ["ts", "seq"], "_bucket", "_f")
-    curve = curve.withColumn("dd", safe_div(F.col("peak") - F.col("v"), F.col("peak")))
+        dq = F.col(f"sig_{i}").cast("long") * F.lit(10)
+        sums |= {f"pos_{i}": dq, f"flow_{i}": dq * F.col("_p")}
+    d = running_totals(wide, ["symbol"], ["rn"], "_blk", sums=sums)
+    for i in range(len(runs)):
+        # An order fills at its tick's price, so only the position held before it gains.
+        held = F.col(f"pos_{i}") - F.col(f"sig_{i}").cast("long") * F.lit(10)
+        now = F.col(f"pos_{i}") * F.col("_p") - F.col(f"flow_{i}")
+        r = F.coalesce(safe_div(now, now - held * (F.col("_p") - F.col("_p0"))) - F.lit(1.0), F.lit(0.0))
+        equity += [now.alias(f"_equity_{i}"), r.alias(f"r_{i}"), (F.lit(1.0) + r).alias(f"_f_{i}")]
+    d = running_product_peak(d.select("*", *equity), ["symbol"], ["rn"], "_blk", {str(i): f"_f_{i}" for i in range(len(runs))})
+    unit = F.lit(10.0**decimals)
+    items = [F.struct(F.lit(run.name).alias("strategy"), F.col(f"sig_{i}").alias("signal"),
+                      (F.col(f"sig_{i}") * F.lit(10)).cast("double").alias("dq"), F.col(f"pos_{i}").cast("double").alias("position"),
+                      (-F.col(f"flow_{i}") / unit).alias("cash"), (F.col(f"_equity_{i}") / unit).alias("equity"), F.col(f"r_{i}").alias("r"),
+                      F.col(f"v_{i}").alias("v"), safe_div(F.col(f"peak_{i}") - F.col(f"v_{i}"), F.col(f"peak_{i}")).alias("dd"))
+             for i, run in enumerate(runs)]
+    curve = d.select("symbol", "ts", "seq", "price", F.inline(F.array(*items)))
     # The equity curve is computed once and written; the order ledger, its error log
     # and the report are read from it.
     curve.select("strategy", "symbol", "ts", "seq", "price", "signal", "dq", "position", "cash", "equity", "r", "v",
                  "dd").write.mode("overwrite").parquet(f"{folder}/equity_curve")
+    wide.unpersist()
     curve = spark.read.parquet(f"{folder}/equity_curve")
 
     orders = curve.where(F.col("signal") != 0).select(
@@ -168,9 +167,9 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
     spark.read.parquet(f"{folder}/order_ledger").where(F.col("status") == "INVALID") \
         .write.mode("overwrite").parquet(f"{folder}/error_log")
 
-    var = risk.exact_quantile(curve, ["strategy", "symbol"], "r", 0.05, "var_95")
+    var = risk.exact_quantile(curve, ["strategy", "symbol"], "r", 0.05, "var_95", stored=True)
     last = F.struct("ts", "seq")
-    stats = curve.join(var, ["strategy", "symbol"]).groupBy("strategy", "symbol").agg(
+    stats = curve.join(F.broadcast(var), ["strategy", "symbol"]).groupBy("strategy", "symbol").agg(
         F.max_by("position", last).alias("final_position"), F.max_by("cash", last).alias("final_cash"),
         (F.max_by("v", last) - F.lit(1.0)).alias("total_return"),
         safe_div(F.avg("r"), F.stddev_samp("r")).alias("sharpe"),
