@@ -40,3 +40,21 @@ def test_quantile_of_stored_values(spark, q):
         low, high = sorted(vs)[math.floor(at)], sorted(vs)[math.ceil(at)]
         assert got.pop(k) == pytest.approx(low + (at - math.floor(at)) * (high - low), rel=1e-12), k
     assert not got
+
+
+def test_report_sums_up_the_stored_curve_without_sorting_it(spark, tmp_path):
+    ticks = tick_rows("AAA", [50.0, None, 51.0, 49.5, 49.5, math.nan, 52.25, 50.0, 50.75, -1.0]) + tick_rows("BBB", [7.0], start_seq=100)
+    ticks += ticks[3:5] + [(None, *ticks[0][1:2], 200, *ticks[0][3:])]
+    report = backtests.tick_backtest_report(spark, data_folder(spark, ticks=ticks), str(tmp_path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "order_ledger" not in plan
+    curve, orders = {}, spark.read.parquet(f"{tmp_path}/order_ledger").collect()
+    for r in sorted(spark.read.parquet(f"{tmp_path}/equity_curve").collect(), key=lambda r: (r.ts, r.seq)):
+        curve[r.strategy, r.symbol] = r
+    rows = report.collect()
+    assert {(r.strategy, r.symbol) for r in rows} == set(curve) == {(s, x) for s in ("mean_reversion", "momentum") for x in ("AAA", "BBB")}
+    for r in rows:
+        last = curve[r.strategy, r.symbol]
+        assert (r.final_position, r.final_cash) == (last.position, last.cash)
+        assert r.total_return == pytest.approx(last.v - 1, abs=1e-12)
+        assert r.trades == sum((o.strategy, o.symbol) == (r.strategy, r.symbol) for o in orders)

@@ -168,19 +168,17 @@ def tick_backtest_report(spark: SparkSession, data_dir: str, out_dir: str | None
         .write.mode("overwrite").parquet(f"{folder}/error_log")
 
     var = risk.exact_quantile(curve, ["strategy", "symbol"], "r", 0.05, "var_95", stored=True)
-    last = F.struct("ts", "seq")
-    stats = curve.join(F.broadcast(var), ["strategy", "symbol"]).groupBy("strategy", "symbol").agg(
-        F.max_by("position", last).alias("final_position"), F.max_by("cash", last).alias("final_cash"),
-        (F.max_by("v", last) - F.lit(1.0)).alias("total_return"),
+    # Totals of the whole curve rather than its last row: finding that row by time would sort
+    # all rows, and the ledger holds the rows with a signal, so it need not be read again.
+    spent = F.sum(F.col("dq").cast("long") * units("price", decimals))
+    return curve.join(F.broadcast(var), ["strategy", "symbol"]).groupBy("strategy", "symbol").agg(
+        F.count_if(F.col("signal") != 0).alias("trades"),
+        F.sum("dq").alias("final_position"), (-spent / unit).alias("final_cash"),
+        (F.product(F.lit(1.0) + F.col("r")) - F.lit(1.0)).alias("total_return"),
         safe_div(F.avg("r"), F.stddev_samp("r")).alias("sharpe"),
         F.coalesce(F.max("dd"), F.lit(0.0)).alias("max_drawdown"),
         F.first("var_95").alias("var_95"),
         F.avg(F.when(F.col("r") <= F.col("var_95"), F.col("r"))).alias("es_95"))
-    trades = spark.read.parquet(f"{folder}/order_ledger").groupBy("strategy", "symbol").agg(
-        F.count(F.lit(1)).alias("trades"))
-    out = stats.join(trades, ["strategy", "symbol"], "left")
-    return out.select("strategy", "symbol", F.coalesce("trades", F.lit(0)).cast("long").alias("trades"),
-                      "final_position", "final_cash", "total_return", "sharpe", "max_drawdown", "var_95", "es_95")
 
 
 def tick_backtest_ledger(spark: SparkSession, data_dir: str, decimals: int = strat.PRICE_SCALE) -> DataFrame:
